@@ -72,12 +72,12 @@ def classify_numbered(rows: DataFrame, stage: str) -> DataFrame:
     parsed = rows.withColumn("_f", fields).withColumn("_n", F.size("_f"))
     enough = F.col("_n") >= need
     parsed = (parsed
-              .withColumn("term", F.when(enough, F.col("_f")[0]))
-              .withColumn("doc_id", F.when(enough, F.col("_f")[1]))
-              .withColumn("tf", F.when(enough, strict_int(F.col("_f")[2]).cast("bigint"))))
+              .withColumn("term", F.when(enough, F.get(F.col("_f"), 0)))
+              .withColumn("doc_id", F.when(enough, F.get(F.col("_f"), 1)))
+              .withColumn("tf", F.when(enough, strict_int(F.get(F.col("_f"), 2)).cast("bigint"))))
     numbers_ok = F.col("tf").isNotNull()
     if need == 4:
-        parsed = parsed.withColumn("df", F.when(enough, strict_int(F.col("_f")[3]).cast("bigint")))
+        parsed = parsed.withColumn("df", F.when(enough, strict_int(F.get(F.col("_f"), 3)).cast("bigint")))
         numbers_ok = numbers_ok & F.col("df").isNotNull()
     pair = Window.partitionBy("store", "term", "doc_id")
     parsed = parsed.withColumn("_repeats", F.count(F.when(enough, 1)).over(pair))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -34,6 +35,8 @@ def _norm(v, places):
         return tuple(_norm(x, places) for x in v.tolist())
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
     return v
