@@ -17,14 +17,28 @@ WORD_PATTERN = "[^ \\t\\n\\r\\f]+"
 FIELD_SEPARATOR = "[ \\t\\n\\r\\x0B\\f]+"
 
 
+def term_matches(text: Column) -> Column:
+    """Array of the maximal ASCII word runs of ``text``, in order, case as written.
+
+    Null text gives null, which ``explode`` turns into no rows. Lower-case each
+    run afterwards with :func:`normalize_term`.
+    """
+    return F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)
+
+
+def normalize_term(run: Column) -> Column:
+    """Lower-case a matched run. The run is pure ASCII, so only A-Z change; lowering
+    after matching keeps U+0130 and the Kelvin sign out of the terms."""
+    return F.lower(run)
+
+
 def terms(text: Column) -> Column:
-    """Array of the terms of ``text`` in order, lower-cased after matching.
+    """Array of the terms of ``text``, lower-cased after matching.
 
-    Lower-casing after the match keeps U+0130 and the Kelvin sign out of the
-    terms; the matched runs are pure ASCII, so ``lower`` only maps A-Z. Null
-    text gives null, which ``explode`` turns into no rows.
+    For one row per term prefer ``explode(term_matches(...))`` followed by
+    :func:`normalize_term`: the lambda here is evaluated without code generation.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0), F.lower)
+    return F.transform(term_matches(text), normalize_term)
 
 
 def words(text: Column) -> Column:
@@ -32,15 +46,21 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+FIELD_SEPARATOR_CHARS = " \\t\\n\\r\\x0B\\f"
+
+
 def split_fields(line: Column) -> Column:
     """Split a stored or raw line into fields the way Java's ``String.split`` does.
 
     Trailing separators give no field and a leading separator gives an empty first
-    field. An empty or all-separator line gives one empty field, which every
-    caller treats as too few fields.
+    field; a line without any non-separator character gives fewer fields than any
+    layout needs. The fields are the maximal runs of non-separators, found with
+    ``regexp_extract_all``, whose compiled pattern Spark keeps for the whole task.
     """
-    stripped = F.regexp_replace(line, FIELD_SEPARATOR + "\\z", "")
-    return F.split(stripped, FIELD_SEPARATOR)
+    runs = F.regexp_extract_all(line, F.lit(f"[^{FIELD_SEPARATOR_CHARS}]+"), 0)
+    leading = F.when(line.rlike(f"^[{FIELD_SEPARATOR_CHARS}]"), F.array(F.lit(""))).otherwise(
+        F.array().cast("array<string>"))
+    return F.concat(leading, runs)
 
 
 def is_blank(line: Column) -> Column:

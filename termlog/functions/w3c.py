@@ -35,9 +35,11 @@ def is_header_line(line: Column) -> Column:
 
 
 def request_fields(line: Column) -> Column:
-    """Trim spaces and tabs at both ends and split on their runs."""
-    trimmed = F.regexp_replace(line, "^[ \\t]+|[ \\t]+\\z", "")
-    return F.split(trimmed, "[ \\t]+")
+    """Fields after trimming spaces and tabs at both ends and splitting on their runs.
+
+    These are exactly the maximal runs of characters other than space and tab.
+    """
+    return F.regexp_extract_all(line, F.lit("[^ \\t]+"), 0)
 
 
 def utc_event_time(date: Column, time: Column) -> Column:

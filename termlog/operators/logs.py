@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from termlog.functions import w3c
 from termlog.functions.text import split_fields, utc_date
+from termlog.operators.barrier import evaluate_once
 
 # Zero-based positions the original log regrouping reads.
 POSITIONS = {"ip": 9, "time": 1, "url": 5, "param": 6, "status": 11}
@@ -19,7 +20,7 @@ def positional_fields(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     it has at least 12 fields; '#' lines with that many fields are data too.
     Nothing is parsed or trimmed.
     """
-    split = raw.withColumn("_f", split_fields(F.col("line")))
+    split = evaluate_once(raw.withColumn("_f", split_fields(F.col("line"))))
     enough = F.size("_f") >= MIN_POSITIONAL_FIELDS
     kept = split.where(enough).select(
         "log_file", "line_no", *[F.get(F.col("_f"), i).alias(name) for name, i in POSITIONS.items()])
@@ -34,8 +35,13 @@ def regroup_by_ip_time(fields: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Rows equal in (log_file, line_no) are redelivered copies; keep one."""
-    return raw.dropDuplicates(["log_file", "line_no"])
+    """Rows equal in (log_file, line_no) are redelivered copies; keep one.
+
+    Copies are equal in every column, so a distinct over the columns is the same
+    as keeping any one row per key, and it runs as a hash aggregate that combines
+    map-side instead of a sort-based ``first``.
+    """
+    return raw.select("log_file", "line_no", "line", "shipped_at").distinct()
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     reason = (F.when(F.col("kind") == "blank", "blank")
               .when(F.col("kind") == "malformed",
                     F.when(F.col("_n") != len(w3c.REQUEST_FIELDS), "field_count").otherwise("bad_value")))
-    return rows.withColumn("kind", kind).withColumn("reason", reason).drop("_n")
+    return evaluate_once(rows.withColumn("kind", kind).withColumn("reason", reason).drop("_n"))
 
 
 REQUEST_COLUMNS = ("log_file", "line_no", "event_time", "site", "server_ip", "method", "url", "query", "port",

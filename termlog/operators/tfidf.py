@@ -11,12 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from termlog.functions.text import terms, words
+from termlog.functions.text import normalize_term, term_matches, words
 
 
 def tokenize(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("corpus", "doc_id")) -> DataFrame:
     """One row per term occurrence: ``keep`` columns plus ``term``; repeats kept."""
-    return docs.select(*keep, F.explode(terms(F.col(text_col))).alias("term"))
+    runs = docs.select(*keep, F.explode(term_matches(F.col(text_col))).alias("_run"))
+    return runs.select(*keep, normalize_term(F.col("_run")).alias("term"))
 
 
 def term_frequency(tokens: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
@@ -31,8 +32,13 @@ def term_frequency(tokens: DataFrame, keys: Sequence[str] = ("corpus",)) -> Data
 
 
 def document_frequency(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
-    """Documents holding each term: (keys, term, df). ``tf`` has unique (term, doc) pairs."""
-    return tf.groupBy(*keys, "term").agg(F.count("*").alias("df"))
+    """Documents holding each term: (keys, term, df). ``tf`` has unique (term, doc) pairs.
+
+    Counting the non-null ``tf`` values rather than rows keeps ``tf`` in the plan,
+    so when ``tf`` is joined back (see :func:`postings`) both sides share one
+    exchange and the text is tokenized once.
+    """
+    return tf.groupBy(*keys, "term").agg(F.count("tf").alias("df"))
 
 
 def postings(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:

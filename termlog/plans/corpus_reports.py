@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from termlog.functions.text import TERM_PATTERN, terms
 from termlog.operators import corpus as corpus_ops
 from termlog.operators import sketches, tfidf
 from termlog.operators.topk import top_k
-from termlog.sources.tables import read_table
+from termlog.sources.tables import read_spread, read_table
 
 
 def tie_key(col: str):
@@ -27,7 +26,7 @@ def tie_key(col: str):
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "corpus_lines")
+    return read_spread(spark, root, "corpus_lines")
 
 
 def current_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -200,8 +199,8 @@ def file_version_term_diff(spark: SparkSession, root: str) -> DataFrame:
     tagged = (lines.join(pair, ["corpus", "file_name"])
               .where((F.col("version") == F.col("new_version")) | (F.col("version") == F.col("old_version")))
               .select("corpus", F.col("file_name").alias("doc_id"),
-                      (F.col("version") == F.col("new_version")).alias("is_new"),
-                      F.explode(terms(F.col("line"))).alias("term")))
+                      (F.col("version") == F.col("new_version")).alias("is_new"), "line"))
+    tagged = tfidf.tokenize(tagged, "line", keep=("corpus", "doc_id", "is_new"))
     counts = tagged.groupBy("corpus", "doc_id", "term").agg(
         F.count(F.when(~F.col("is_new"), 1)).alias("old_tf"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_tf"))
@@ -213,3 +212,17 @@ def vocabulary_size_approx(spark: SparkSession, root: str) -> DataFrame:
     toks = tfidf.tokenize(current_documents(spark, root), keep=("corpus",))
     return sketches.distinct_estimate(toks, "corpus", "term", exact_below=1000, out_col="distinct_terms",
                                       with_total=True)
+
+
+def tfidf_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Reference TF-IDF over the ``documents`` table, one document per row.
+
+    Rows with a null id are ignored and null text is an empty document; the
+    document count is taken before tokenizing, so term-less documents count.
+    """
+    docs = read_spread(spark, root, "documents").where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    sizes = docs.agg(F.count_distinct("doc_id").alias("n_docs")).withColumn("_all", F.lit(0))
+    tf = tfidf.term_frequency(tfidf.tokenize(docs.withColumn("_all", F.lit(0)), keep=("_all", "doc_id")),
+                              keys=("_all",))
+    scored = tfidf.score(tfidf.postings(tf, keys=("_all",)), sizes, keys=("_all",))
+    return scored.select("term", "doc_id", "tf", "df", "tfidf")

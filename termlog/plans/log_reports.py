@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.operators import logs, sketches
 from termlog.operators.topk import top_k
-from termlog.sources.tables import read_table
+from termlog.sources.tables import read_spread, read_table
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_log")
+    return read_spread(spark, root, "access_log")
 
 
 def ingested_requests(spark: SparkSession, root: str) -> DataFrame:

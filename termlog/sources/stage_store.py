@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from termlog.functions.text import is_blank, split_fields, strict_int
+from termlog.operators.barrier import evaluate_once
 
 MARKER = "_SUCCESS"
 
@@ -34,8 +35,12 @@ QUARANTINE_COLUMNS = ("store", "part_file", "line_no", "line", "reason")
 
 
 def distinct_rows(stage_lines: DataFrame) -> DataFrame:
-    """Rows equal in (store, part_file, line_no) are copies; keep one of each."""
-    return stage_lines.dropDuplicates(["store", "part_file", "line_no"])
+    """Rows equal in (store, part_file, line_no) are copies; keep one of each.
+
+    Copies are equal in every column, so a distinct over all columns keeps one of
+    each as a hash aggregate.
+    """
+    return stage_lines.distinct()
 
 
 def complete_stores(stage_lines: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def classify_numbered(rows: DataFrame, stage: str) -> DataFrame:
               .when(~enough, "too_few_fields")
               .when(~numbers_ok, "bad_integer")
               .when(F.col("_repeats") > 1, "repeated_pair"))
-    return parsed.withColumn("reason", reason).drop("_f", "_n", "_repeats")
+    return evaluate_once(parsed.withColumn("reason", reason).drop("_f", "_n", "_repeats"))
 
 
 def classify_scores(rows: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def classify_scores(rows: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_tab") == 0, "no_tab")
               .when(F.col("_at") <= 1, "bad_key")
               .when(F.col("tfidf").isNull(), "bad_score"))
-    return parsed.withColumn("reason", reason).drop("_tab", "_score", "_sep", "_at")
+    return evaluate_once(parsed.withColumn("reason", reason).drop("_tab", "_score", "_sep", "_at"))
 
 
 def classify(stage_lines: DataFrame, stage: str, complete_only: bool) -> DataFrame:

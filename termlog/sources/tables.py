@@ -12,3 +12,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     so callers simply select what they need.
     """
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table for text-heavy work, spread over at least the cluster's parallelism.
+
+    A small table stored as one file with one row group is scanned by a single
+    task, which would then tokenize everything alone. When the scan yields fewer
+    splits than the default parallelism, the rows are redistributed round-robin;
+    a large table already has many splits and is left as it is, so no shuffle of
+    raw text is added at scale.
+    """
+    df = read_table(spark, root, name)
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
