@@ -47,3 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/termlog/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the checkpoint root when the context has no folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/termlog/rdd-checkpoints")
