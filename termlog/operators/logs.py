@@ -100,16 +100,19 @@ def with_day(reqs: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = 3600) -> DataFrame:
+def assign_sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                    chunk_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
     """Split each client's requests into visits separated by more than ``gap_seconds``.
 
     One client may send a large share of all requests, so the requests are not
     ordered per client in one task. They are first sessionized within
     (client_ip, time chunk) groups; the resulting chunk sessions, far fewer than
     requests, are then chained per client: a chunk session continues the previous
-    one when it starts at most ``gap_seconds`` after that one's end. Distinct urls
-    are counted from (session, url) pairs, so no url list is ever collected.
-    Returns (client_ip, session_start, session_end, n_requests, n_urls).
+    one when it starts at most ``gap_seconds`` after that one's end.
+
+    Returns ``(labelled, sessions)``: the requests (client_ip, url, t) with their
+    ``session`` number, and one row per (client_ip, session) with ``start`` and
+    ``end`` in epoch microseconds and ``n_requests``.
     """
     gap = gap_seconds * 1_000_000
     r = reqs.select("client_ip", "url", F.unix_micros("event_time").alias("t"))
@@ -128,11 +131,25 @@ def sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seco
     mapping = pieces.select("client_ip", "chunk", "_local", "session")
     per_session = pieces.groupBy("client_ip", "session").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n_requests"))
-    urls = (r.join(mapping, ["client_ip", "chunk", "_local"])
-            .select("client_ip", "session", "url").distinct()
+    labelled = r.join(mapping, ["client_ip", "chunk", "_local"]).select("client_ip", "url", "t", "session")
+    return labelled, per_session
+
+
+def summarize_sessions(labelled: DataFrame, per_session: DataFrame) -> DataFrame:
+    """(client_ip, session_start, session_end, n_requests, n_urls) from :func:`assign_sessions`.
+
+    Distinct urls are counted from (session, url) pairs, so no url list is collected.
+    """
+    urls = (labelled.select("client_ip", "session", "url").distinct()
             .groupBy("client_ip", "session").agg(F.count("*").alias("n_urls")))
     return (per_session.join(urls, ["client_ip", "session"])
             .select("client_ip",
                     F.timestamp_micros("start").alias("session_start"),
                     F.timestamp_micros("end").alias("session_end"),
                     F.col("n_requests").cast("bigint"), F.col("n_urls").cast("bigint")))
+
+
+def sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits per client: (client_ip, session_start, session_end, n_requests, n_urls)."""
+    labelled, per_session = assign_sessions(reqs, gap_seconds)
+    return summarize_sessions(labelled, per_session)
