@@ -34,11 +34,12 @@ def term_frequency(tokens: DataFrame, keys: Sequence[str] = ("corpus",)) -> Data
 def document_frequency(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
     """Documents holding each term: (keys, term, df). ``tf`` has unique (term, doc) pairs.
 
-    Counting the non-null ``tf`` values rather than rows keeps ``tf`` in the plan,
-    so when ``tf`` is joined back (see :func:`postings`) both sides share one
+    Counting the rows with ``tf > 0`` (all of them) rather than rows keeps the
+    ``tf`` aggregate in the plan; when ``tf`` is joined back (see
+    :func:`postings`) both sides are then the same plan, Spark reuses its
     exchange and the text is tokenized once.
     """
-    return tf.groupBy(*keys, "term").agg(F.count("tf").alias("df"))
+    return tf.groupBy(*keys, "term").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
 
 
 def postings(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
