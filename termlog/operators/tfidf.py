@@ -28,18 +28,19 @@ def term_frequency(tokens: DataFrame, keys: Sequence[str] = ("corpus",)) -> Data
     by the term as well as the document, so one very large document is spread
     over many tasks.
     """
-    return tokens.groupBy(*keys, "term", "doc_id").agg(F.count("*").alias("tf"))
+    # sum(1) rather than count(*): the optimizer treats it as nullable, so a later
+    # count(tf) is not rewritten to count(1) and the tf exchange can be reused.
+    return tokens.groupBy(*keys, "term", "doc_id").agg(F.sum(F.lit(1)).alias("tf"))
 
 
 def document_frequency(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
     """Documents holding each term: (keys, term, df). ``tf`` has unique (term, doc) pairs.
 
-    Counting the rows with ``tf > 0`` (all of them) rather than rows keeps the
-    ``tf`` aggregate in the plan; when ``tf`` is joined back (see
-    :func:`postings`) both sides are then the same plan, Spark reuses its
-    exchange and the text is tokenized once.
+    Counting the ``tf`` values rather than rows keeps the ``tf`` aggregate in the
+    plan; when ``tf`` is joined back (see :func:`postings`) both sides are then
+    the same plan, Spark reuses its exchange and the text is tokenized once.
     """
-    return tf.groupBy(*keys, "term").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
+    return tf.groupBy(*keys, "term").agg(F.count("tf").alias("df"))
 
 
 def postings(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:

@@ -73,3 +73,10 @@ def test_invariants_on_shared_documents(spark, small_root):
     for r in rows:
         per_term[r.term] = per_term.get(r.term, 0) + 1
     assert all(per_term[r.term] == r.df for r in rows)
+
+
+def test_document_frequency_counts_every_stored_line(spark):
+    # Stored counts may be zero or negative after a bad run; each line still counts as a document.
+    tf = spark.createDataFrame([("s", "x", "a", -2), ("s", "x", "b", 0), ("s", "x", "c", 3)],
+                               "store string, term string, doc_id string, tf long")
+    assert [r.df for r in tfidf.postings(tf, keys=("store",)).collect()] == [3, 3, 3]
