@@ -277,7 +277,10 @@ def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str)
     if not fs.exists(spark, f"{table}/_SUCCESS"):
         raw = read_spread(spark, input_dir, "access_log")
         reqs = log_ops.with_day(log_ops.requests(raw)).withColumnRenamed("day", "event_date")
-        reqs.write.mode("errorifexists").partitionBy("event_date").parquet(table)
+        # Range partitioning by date gives each task a contiguous slice, so each writes
+        # files for one or two dates instead of one small file per date per task.
+        (reqs.repartitionByRange("event_date", "log_file", "line_no")
+         .write.mode("errorifexists").partitionBy("event_date").parquet(table))
         write_side_table(log_ops.malformed(raw), f"{output_dir}/_quarantine")
     return spark.read.parquet(table).select(*log_ops.REQUEST_COLUMNS)
 

@@ -93,14 +93,15 @@ def log_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: lines, requests, first and last request time, delivery time and lag."""
     c = logs.classify_lines(_raw(spark, root))
     is_req = F.col("kind") == "request"
+    # One pass: the distinct lines carry shipped_at, and every copy of a line has the same one.
     per_file = c.groupBy("log_file").agg(
         F.count("*").alias("n_lines"),
         F.count(F.when(is_req, 1)).alias("n_requests"),
         F.min(F.when(is_req, F.col("event_time"))).alias("first_event"),
-        F.max(F.when(is_req, F.col("event_time"))).alias("last_event"))
-    shipped = _raw(spark, root).groupBy("log_file").agg(F.max("shipped_at").alias("shipped_at"))
+        F.max(F.when(is_req, F.col("event_time"))).alias("last_event"),
+        F.max("shipped_at").alias("shipped_at"))
     lag = F.floor((F.unix_micros("shipped_at") - F.unix_micros("last_event")) / F.lit(1_000_000)).cast("bigint")
-    return (per_file.join(shipped, "log_file")
+    return (per_file
             .select("log_file", "n_lines", "n_requests", "first_event", "last_event", "shipped_at",
                     lag.alias("lag_seconds")))
 
