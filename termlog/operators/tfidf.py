@@ -86,3 +86,27 @@ def word_count(docs: DataFrame, text_col: str = "text", keys: Sequence[str] = ("
     """Whitespace-delimited words per ``keys`` with their counts ``n``; case and punctuation kept."""
     return (docs.select(*keys, F.explode(words(F.col(text_col))).alias("word"))
             .groupBy(*keys, "word").agg(F.count("*").alias("n")))
+
+
+def tfidf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_docs: int | DataFrame | None = None,
+          idf: str = "integer") -> DataFrame:
+    """Whole scoring chain over one collection of documents.
+
+    ``docs`` has one row per document or per line. Rows with a null id are
+    ignored; null text is an empty document. ``n_docs`` defaults to the number of
+    distinct ids, counted before tokenizing so term-less documents count; an
+    integer or a one-row ``n_docs`` table overrides it (the original jobs passed
+    the folder's entry count). Returns (term, doc_id, tf, df, n_docs, idf, tfidf).
+    """
+    base = docs.where(F.col(id_col).isNotNull()).select(
+        F.lit(0).alias("_all"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    if n_docs is None:
+        sizes = base.agg(F.count_distinct("doc_id").alias("n_docs"))
+    elif isinstance(n_docs, int):
+        sizes = docs.sparkSession.createDataFrame([(n_docs,)], "n_docs long")
+    else:
+        sizes = n_docs.select("n_docs")
+    sizes = sizes.withColumn("_all", F.lit(0))
+    tf = term_frequency(tokenize(base, keep=("_all", "doc_id")), keys=("_all",))
+    scored = score(postings(tf, keys=("_all",)), sizes, keys=("_all",), idf=idf)
+    return scored.select("term", "doc_id", "tf", "df", "n_docs", "idf", "tfidf")

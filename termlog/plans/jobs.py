@@ -319,3 +319,33 @@ def run_tfidf_staged_job(spark: SparkSession, root: str) -> DataFrame:
 
 def run_access_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return access_log_ingest_job(spark, root, _fresh(spark, "access-log-ingest"))
+
+
+# ---------------------------------------------------------------- staged run over a folder of text files
+
+def tfidf_staged_dir(spark: SparkSession, corpus_dir: str, output_dir: str, sep: str = "@") -> DataFrame:
+    """The three stored stages over a folder of text files, one document per file.
+
+    Stage folders are ``1-word-freq``, ``2-word-counts`` and ``3-tf-idf`` below
+    ``output_dir``; N is the number of document files, empty ones included.
+    Document ids holding white space are rejected and listed. Returns
+    (key, tfidf) read back from stage three, keyed ``term<sep>doc_id``.
+    """
+    from termlog.sources.corpus_files import corpus_dir_size, read_corpus_dir
+
+    one, two, three = stage_paths(output_dir)
+    docs = read_corpus_dir(spark, corpus_dir).withColumn("corpus", F.lit(""))
+    bad = _has_whitespace(F.col("doc_id"))
+    store_term_frequencies(tfidf_ops.term_frequency(tfidf_ops.tokenize(docs.where(~bad))), one)
+    write_side_table(docs.where(bad).select("doc_id").distinct(), f"{one}/_rejected")
+    tf, _ = stage_store.read_stage_folder(spark, one, "freq")
+    posts = tfidf_ops.postings(tf.withColumnRenamed("store", "corpus").withColumn("corpus", F.lit("")))
+    store_postings(posts, two, "corpus")
+    counts, _ = stage_store.read_stage_folder(spark, two, "counts")
+    sizes = corpus_dir_size(spark, corpus_dir).withColumn("corpus", F.lit(""))
+    scores = tfidf_ops.score(counts.withColumn("corpus", F.lit("")), sizes).withColumn(
+        "key", F.concat_ws(sep, "term", "doc_id"))
+    write_ordered_text(scores, three, F.concat_ws(TAB, "key", F.col("tfidf").cast("string")), [F.col("key")])
+    stored = read_text_lines(spark, three)
+    return stored.select(F.substring_index("line", TAB, 1).alias("key"),
+                         F.expr("substr(line, instr(line, '\t') + 1)").try_cast("double").alias("tfidf"))

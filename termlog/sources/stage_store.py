@@ -153,3 +153,26 @@ def quarantine_all(stage_lines: DataFrame) -> DataFrame:
     parts = [classify(stage_lines, stage, complete_only=False).where(F.col("reason").isNotNull())
              .select(*QUARANTINE_COLUMNS) for stage in ("freq", "counts", "tfidf")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def read_stage_folder(spark, path: str, stage: str) -> tuple[DataFrame, DataFrame]:
+    """Read one stored stage folder of text part files: (rows, quarantine).
+
+    The folder is read only when it holds ``_SUCCESS``. Rows are those of
+    :func:`read_term_frequencies`, :func:`read_postings` or :func:`read_scores`
+    with ``store`` set to the folder path; ``line_no`` in the quarantine is a line
+    identifier within the read.
+    """
+    from termlog.sources import fs
+
+    if not fs.exists(spark, f"{path.rstrip('/')}/{MARKER}"):
+        raise FileNotFoundError(f"{path} has no {MARKER} marker; the stage did not finish")
+    text = spark.read.text(path)
+    rows = text.select(F.lit(path).alias("store"), F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("corpus"),
+                       F.col("_metadata.file_name").alias("part_file"),
+                       F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    c = classify_scores(rows) if stage == "tfidf" else classify_numbered(rows, stage)
+    cols = {"freq": ("store", "term", "doc_id", "tf"), "counts": ("store", "term", "doc_id", "tf", "df"),
+            "tfidf": ("store", "term", "doc_id", "tfidf")}[stage]
+    return (c.where(F.col("reason").isNull()).select(*cols),
+            c.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
