@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from termlog.operators import corpus as corpus_ops
 from termlog.operators import sketches, tfidf
 from termlog.operators.topk import top_k
-from termlog.sources.tables import read_spread, read_table
+from termlog.sources.tables import read_spread, read_table, spread
 
 
 def tie_key(col: str):
@@ -26,11 +26,13 @@ def tie_key(col: str):
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_spread(spark, root, "corpus_lines")
+    return read_table(spark, root, "corpus_lines")
 
 
 def current_documents(spark: SparkSession, root: str) -> DataFrame:
-    return corpus_ops.documents(corpus_ops.current_lines(_lines(spark, root)))
+    """Current document lines, spread for tokenizing after the version selection."""
+    lines = _lines(spark, root)
+    return spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
 
 
 def current_term_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from termlog.operators import logs as log_ops
 from termlog.operators import tfidf as tfidf_ops
 from termlog.plans.stage_reports import score_stored, store_sizes
 from termlog.sources import fs, stage_store
-from termlog.sources.tables import read_spread, read_table
+from termlog.sources.tables import read_spread, read_table, spread
 from termlog.sources.text_sink import read_text_lines, write_ordered_text, write_side_table
 
 TAB = "\t"
@@ -45,7 +45,8 @@ def term_frequencies_for_storage(spark: SparkSession, input_dir: str) -> tuple[D
     A document whose id holds white space cannot be stored in the space-separated
     layout, so it is rejected and listed; it gives no rows.
     """
-    docs = corpus_ops.documents(corpus_ops.current_lines(read_spread(spark, input_dir, "corpus_lines")))
+    lines = read_table(spark, input_dir, "corpus_lines")
+    docs = spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
     bad_id = _has_whitespace(F.col("doc_id"))
     rejected = docs.where(bad_id).select("corpus", "doc_id").distinct()
     tf = tfidf_ops.term_frequency(tfidf_ops.tokenize(docs.where(~bad_id)))
@@ -254,7 +255,8 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Returns (corpus, word, n) read back from the stored text.
     """
-    docs = corpus_ops.documents(corpus_ops.current_lines(read_spread(spark, input_dir, "corpus_lines")))
+    lines = read_table(spark, input_dir, "corpus_lines")
+    docs = spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
     counts = tfidf_ops.word_count(docs)
     write_ordered_text(counts, output_dir, F.concat_ws(TAB, "word", F.col("n").cast("string")),
                        [F.col("word")], partition_col="corpus")
@@ -275,7 +277,7 @@ def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str)
     """
     table = f"{output_dir}/requests"
     if not fs.exists(spark, f"{table}/_SUCCESS"):
-        raw = read_spread(spark, input_dir, "access_log")
+        raw = read_table(spark, input_dir, "access_log")
         reqs = log_ops.with_day(log_ops.requests(raw)).withColumnRenamed("day", "event_date")
         # Range partitioning by date gives each task a contiguous slice, so each writes
         # files for one or two dates instead of one small file per date per task.

@@ -17,6 +17,12 @@ from termlog.sources.tables import read_spread, read_table
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows; the typed reading removes copies first, and that exchange spreads the rows."""
+    return read_table(spark, root, "access_log")
+
+
+def _raw_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows for the positional reading, which parses without a shuffle first."""
     return read_spread(spark, root, "access_log")
 
 
@@ -27,12 +33,12 @@ def ingested_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     """(log_file, line_no, ip, time, url, param, status) for every row with 12 or more fields."""
-    return logs.positional_fields(_raw(spark, root))[0]
+    return logs.positional_fields(_raw_spread(spark, root))[0]
 
 
 def ip_time_request_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct url paths per ``ip@time`` key of the regrouping job."""
-    keyed = logs.regroup_by_ip_time(logs.positional_fields(_raw(spark, root))[0])
+    keyed = logs.regroup_by_ip_time(logs.positional_fields(_raw_spread(spark, root))[0])
     per_url = keyed.groupBy("key", "url").agg(F.count("*").alias("n"))
     return per_url.groupBy("key").agg(F.sum("n").alias("requests"), F.count("*").alias("urls"))
 

@@ -14,17 +14,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table for text-heavy work, spread over at least the cluster's parallelism.
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``df`` over at least the cluster's parallelism before text-heavy work.
 
     A small table stored as one file with one row group is scanned by a single
-    task, which would then tokenize everything alone. When the scan yields fewer
-    splits than the default parallelism, the rows are redistributed round-robin;
-    a large table already has many splits and is left as it is, so no shuffle of
-    raw text is added at scale.
+    task, which would then tokenize everything alone. When the table's scan
+    (``scan``, or ``df`` itself) yields fewer splits than the default
+    parallelism, the rows of ``df`` are redistributed round-robin; a large table
+    already has many splits and is left as it is, so no shuffle of raw text is
+    added at scale. Only the plain scan is inspected, which lists files but runs
+    no job.
     """
-    df = read_table(spark, root, name)
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    source = scan if scan is not None else df
+    if source.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """:func:`read_table` followed by :func:`spread`."""
+    return spread(read_table(spark, root, name))
