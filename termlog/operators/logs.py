@@ -100,19 +100,14 @@ def with_day(reqs: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def assign_sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                    chunk_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
-    """Split each client's requests into visits separated by more than ``gap_seconds``.
+def _session_pieces(reqs: DataFrame, gap_seconds: int, chunk_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Requests numbered into chunk sessions, and the chunk sessions chained per client.
 
     One client may send a large share of all requests, so the requests are not
     ordered per client in one task. They are first sessionized within
     (client_ip, time chunk) groups; the resulting chunk sessions, far fewer than
     requests, are then chained per client: a chunk session continues the previous
     one when it starts at most ``gap_seconds`` after that one's end.
-
-    Returns ``(labelled, sessions)``: the requests (client_ip, url, t) with their
-    ``session`` number, and one row per (client_ip, session) with ``start`` and
-    ``end`` in epoch microseconds and ``n_requests``.
     """
     gap = gap_seconds * 1_000_000
     r = reqs.select("client_ip", "url", F.unix_micros("event_time").alias("t"))
@@ -128,11 +123,26 @@ def assign_sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         (F.col("start") - F.lag("end").over(w_client)) > gap, F.lit(True)))
     pieces = pieces.withColumn("session", F.sum(F.col("_new").cast("int")).over(
         w_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    mapping = pieces.select("client_ip", "chunk", "_local", "session")
-    per_session = pieces.groupBy("client_ip", "session").agg(
+    return r, pieces
+
+
+def _per_session(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("client_ip", "session").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n_requests"))
+
+
+def assign_sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                    chunk_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
+    """Split each client's requests into visits separated by more than ``gap_seconds``.
+
+    Returns ``(labelled, sessions)``: the requests (client_ip, url, t) with their
+    ``session`` number, and one row per (client_ip, session) with ``start`` and
+    ``end`` in epoch microseconds and ``n_requests``.
+    """
+    r, pieces = _session_pieces(reqs, gap_seconds, chunk_seconds)
+    mapping = pieces.select("client_ip", "chunk", "_local", "session")
     labelled = r.join(mapping, ["client_ip", "chunk", "_local"]).select("client_ip", "url", "t", "session")
-    return labelled, per_session
+    return labelled, _per_session(pieces)
 
 
 def summarize_sessions(labelled: DataFrame, per_session: DataFrame) -> DataFrame:
@@ -149,7 +159,14 @@ def summarize_sessions(labelled: DataFrame, per_session: DataFrame) -> DataFrame
                     F.col("n_requests").cast("bigint"), F.col("n_urls").cast("bigint")))
 
 
-def sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Visits per client: (client_ip, session_start, session_end, n_requests, n_urls)."""
-    labelled, per_session = assign_sessions(reqs, gap_seconds)
-    return summarize_sessions(labelled, per_session)
+def sessions(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = 3600) -> DataFrame:
+    """Visits per client: (client_ip, session_start, session_end, n_requests, n_urls).
+
+    Distinct urls are first reduced per chunk session, so only one row per url of
+    each chunk session, not every request, is joined to its session number.
+    """
+    r, pieces = _session_pieces(reqs, gap_seconds, chunk_seconds)
+    urls_per_piece = r.select("client_ip", "chunk", "_local", "url").distinct()
+    mapping = pieces.select("client_ip", "chunk", "_local", "session")
+    labelled = urls_per_piece.join(mapping, ["client_ip", "chunk", "_local"]).select("client_ip", "session", "url")
+    return summarize_sessions(labelled, _per_session(pieces))
