@@ -228,3 +228,13 @@ def tfidf_documents(spark: SparkSession, root: str) -> DataFrame:
                               keys=("_all",))
     scored = tfidf.score(tfidf.postings(tf, keys=("_all",)), sizes, keys=("_all",))
     return scored.select("term", "doc_id", "tf", "df", "tfidf")
+
+
+def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Whitespace-delimited words per corpus folder with their counts, case and punctuation kept."""
+    return tfidf.word_count(current_documents(spark, root))
+
+
+def keyed_scores(spark: SparkSession, root: str, sep: str = "/") -> DataFrame:
+    """Scores keyed ``term<sep>doc_id`` per corpus, the layout of the path-argument jobs."""
+    return reference_scores(spark, root).select("corpus", F.concat_ws(sep, "term", "doc_id").alias("key"), "tfidf")
