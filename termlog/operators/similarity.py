@@ -128,28 +128,106 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     return labels
 
 
-def cosine_neighbours(scores: DataFrame, k: int) -> DataFrame:
+# Posting lists longer than this are "common": they are never joined with
+# themselves. Each is joined through its LEADERS_PER_TERM highest weights only.
+LIGHT_DF = 512
+LEADERS_PER_TERM = 512
+# Margin between the bound and the k-th cosine; it covers rounding to 9 places.
+BOUND_MARGIN = 2e-9
+
+
+def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
+                      leaders_per_term: int = LEADERS_PER_TERM) -> DataFrame:
     """For each document, its ``k`` most similar documents of the same corpus by cosine.
 
-    ``scores`` holds (corpus, term, doc_id, tfidf). Zero weights contribute
-    nothing and are dropped before the self-join on terms, which removes every
-    term found in more than half the documents. Dot products are summed per
-    document pair; ties on cosine (to 9 places) go to the neighbour that sorts
-    first. Returns (corpus, doc_id, rank, neighbor, cosine).
+    ``scores`` holds (corpus, term, doc_id, tfidf); weights are never negative.
+    Zero weights contribute nothing and are dropped. The search is exact without
+    joining a long posting list with itself:
+
+    * terms in at most ``light_df`` documents are self-joined, at most
+      ``light_df`` squared pairs each;
+    * every longer posting list is joined only through its ``leaders_per_term``
+      highest normalised weights, which is linear in its length;
+    * a pair reached by either join is a candidate and its whole dot product is
+      summed, including terms where neither document leads;
+    * a pair reached by neither shares only long lists where neither document
+      leads, so its cosine is at most ``sum(u_at * c_t)`` over such terms of
+      ``a``, ``c_t`` being the largest non-leading weight of ``t``. A document
+      whose bound is below its k-th candidate cosine is settled.
+    * only the remaining documents are scored against the non-leading postings
+      of their long lists.
+
+    The non-zero postings are checkpointed once, as every branch reads them.
+    Ties on cosine (to 9 places) go to the neighbour that sorts first.
+    Returns (corpus, doc_id, rank, neighbor, cosine).
     """
     from termlog.operators.topk import top_k
 
-    w = scores.where(F.col("tfidf") != 0).select("corpus", "term", "doc_id", "tfidf")
+    # The postings feed every branch below; storing them once keeps the text
+    # from being scanned and tokenized again for each branch.
+    ensure_checkpoint_dir(scores.sparkSession)
+    w = scores.where(F.col("tfidf") != 0).select("corpus", "term", "doc_id", "tfidf").checkpoint()
     norms = w.groupBy("corpus", "doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"))
-    a = w.select("corpus", "term", F.col("doc_id").alias("doc_a"), F.col("tfidf").alias("w_a"))
-    b = w.select("corpus", "term", F.col("doc_id").alias("doc_b"), F.col("tfidf").alias("w_b"))
-    dots = (a.join(b, ["corpus", "term"]).where(F.col("doc_a") != F.col("doc_b"))
-            .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("dot")))
+    dfs = w.groupBy("corpus", "term").agg(F.count("*").alias("_df"))
+    wd = w.join(dfs, ["corpus", "term"])
+    light = wd.where(F.col("_df") <= light_df).select("corpus", "term", "doc_id", "tfidf")
+    heavy = (wd.where(F.col("_df") > light_df).join(norms, ["corpus", "doc_id"])
+             .select("corpus", "term", "doc_id", "tfidf", (F.col("tfidf") / F.col("norm")).alias("u")))
+
+    ranked = top_k(heavy, ["corpus", "term"], [F.col("u").desc(), F.col("doc_id").asc()], leaders_per_term + 1,
+                   rank_col="_lead")
+    leaders = ranked.where(F.col("_lead") <= leaders_per_term).select("corpus", "term", "doc_id", "tfidf")
+    ceilings = ranked.where(F.col("_lead") == leaders_per_term + 1).select("corpus", "term", F.col("u").alias("_c"))
+    heavy = heavy.join(leaders.select("corpus", "term", "doc_id", F.lit(True).alias("_leads")),
+                       ["corpus", "term", "doc_id"], "left")
+    trailing = heavy.where(F.col("_leads").isNull()).select("corpus", "term", "doc_id", "tfidf", "u")
+
+    def pair(df, a, b, prod):
+        return df.select("corpus", F.col(a).alias("doc_a"), F.col(b).alias("doc_b"), prod.alias("_p"))
+
+    la = light.select("corpus", "term", F.col("doc_id").alias("_x"), F.col("tfidf").alias("_wx"))
+    lb = light.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"))
+    light_rows = pair(la.join(lb, ["corpus", "term"]).where(F.col("_x") != F.col("_y")), "_x", "_y",
+                      F.col("_wx") * F.col("_wy"))
+    led = (leaders.select("corpus", "term", F.col("doc_id").alias("_x"), F.col("tfidf").alias("_wx"))
+           .join(heavy.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"), "_leads"),
+                 ["corpus", "term"])
+           .where(F.col("_x") != F.col("_y")))
+    prod = F.col("_wx") * F.col("_wy")
+    # A leader-leader product is emitted once from each side; a leader-trailer
+    # product stands for both directions.
+    leader_rows = pair(led, "_x", "_y", prod).unionByName(pair(led.where(F.col("_leads").isNull()), "_y", "_x", prod))
+    reached = (light_rows.unionByName(leader_rows).groupBy("corpus", "doc_a", "doc_b")
+               .agg(F.sum("_p").alias("_dot1")))
+
+    ta = trailing.select("corpus", "term", F.col("doc_id").alias("doc_a"), F.col("tfidf").alias("_wa"))
+    tb = trailing.select("corpus", "term", F.col("doc_id").alias("doc_b"), F.col("tfidf").alias("_wb"))
+    rest = (reached.select("corpus", "doc_a", "doc_b").join(ta, ["corpus", "doc_a"]).join(tb, ["corpus", "doc_b", "term"])
+            .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("_dot2")))
+    dots = (reached.join(rest, ["corpus", "doc_a", "doc_b"], "left")
+            .select("corpus", "doc_a", "doc_b", (F.col("_dot1") + F.coalesce(F.col("_dot2"), F.lit(0.0))).alias("dot")))
+
     na = norms.select("corpus", F.col("doc_id").alias("doc_a"), F.col("norm").alias("n_a"))
     nb = norms.select("corpus", F.col("doc_id").alias("doc_b"), F.col("norm").alias("n_b"))
-    cos = (dots.join(na, ["corpus", "doc_a"]).join(nb, ["corpus", "doc_b"])
-           .withColumn("cosine", F.col("dot") / (F.col("n_a") * F.col("n_b")))
-           .where(F.col("cosine") > 0))
-    ranked = top_k(cos, ["corpus", "doc_a"], [F.round("cosine", 9).desc(), F.col("doc_b").asc()], k)
-    return ranked.select("corpus", F.col("doc_a").alias("doc_id"), "rank", F.col("doc_b").alias("neighbor"),
-                         "cosine")
+
+    def cosines(d):
+        return (d.join(na, ["corpus", "doc_a"]).join(nb, ["corpus", "doc_b"])
+                .select("corpus", "doc_a", "doc_b", (F.col("dot") / (F.col("n_a") * F.col("n_b"))).alias("cosine"))
+                .where(F.col("cosine") > 0))
+
+    order = [F.round("cosine", 9).desc(), F.col("doc_b").asc()]
+    best = top_k(cosines(dots), ["corpus", "doc_a"], order, k)
+    kth = best.groupBy("corpus", "doc_a").agg(F.count("*").alias("_n"), F.min("cosine").alias("_kth"))
+    bounds = (trailing.join(ceilings, ["corpus", "term"])
+              .groupBy("corpus", F.col("doc_id").alias("doc_a")).agg(F.sum(F.col("u") * F.col("_c")).alias("_ub")))
+    open_docs = (bounds.join(kth, ["corpus", "doc_a"], "left")
+                 .where(~F.coalesce((F.col("_n") == k) & (F.col("_ub") + F.lit(BOUND_MARGIN) < F.col("_kth")),
+                                    F.lit(False)))
+                 .select("corpus", "doc_a"))
+    extra = (ta.join(open_docs, ["corpus", "doc_a"], "left_semi").join(tb, ["corpus", "term"])
+             .where(F.col("doc_a") != F.col("doc_b"))
+             .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("dot"))
+             .join(reached, ["corpus", "doc_a", "doc_b"], "left_anti"))
+    ranked_all = top_k(best.drop("rank").unionByName(cosines(extra)), ["corpus", "doc_a"], order, k)
+    return ranked_all.select("corpus", F.col("doc_a").alias("doc_id"), "rank", F.col("doc_b").alias("neighbor"),
+                             "cosine")

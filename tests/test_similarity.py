@@ -73,3 +73,41 @@ def test_registered_search_uses_data_derived_queries(spark, root):
     df = similarity_reports.term_search(spark, root)
     assert df.count() > 0
     assert duck(root) is not None
+
+
+def _brute_force_neighbours(scores, k):
+    vectors = defaultdict(dict)
+    for r in scores.itertuples(index=False):
+        if r.tfidf != 0:
+            vectors[(r.corpus, r.doc_id)][r.term] = r.tfidf
+    norms = {key: sum(x * x for x in v.values()) ** 0.5 for key, v in vectors.items()}
+    by_corpus = defaultdict(list)
+    for corpus, doc in vectors:
+        by_corpus[corpus].append(doc)
+    out = {}
+    for corpus, docs in by_corpus.items():
+        for a in docs:
+            va = vectors[(corpus, a)]
+            cands = []
+            for b in docs:
+                if b == a:
+                    continue
+                vb = vectors[(corpus, b)]
+                dot = sum(x * vb[t] for t, x in va.items() if t in vb)
+                cos = dot / (norms[(corpus, a)] * norms[(corpus, b)])
+                if cos > 0:
+                    cands.append((-round(cos, 9), b.encode("utf-8"), b, cos))
+            for rank, c in enumerate(sorted(cands)[:k], 1):
+                out[(corpus, a, rank)] = (c[2], round(c[3], 9))
+    return out
+
+
+@pytest.mark.parametrize("light_df,leaders", [(512, 512), (3, 2), (0, 1), (0, 0), (1, 40)])
+def test_cosine_neighbours_equal_brute_force(spark, small_root, light_df, leaders):
+    from termlog.operators.similarity import cosine_neighbours
+
+    scores = corpus_reports.reference_scores(spark, small_root)
+    expected = _brute_force_neighbours(scores.toPandas(), 5)
+    got = {(r.corpus, r.doc_id, r.rank): (r.neighbor, round(r.cosine, 9))
+           for r in cosine_neighbours(scores, 5, light_df=light_df, leaders_per_term=leaders).collect()}
+    assert got == expected
