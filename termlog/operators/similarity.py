@@ -68,16 +68,27 @@ def term_sets(tf: DataFrame) -> DataFrame:
     return tf.select("corpus", "doc_id", "term").join(sizes, ["corpus", "doc_id"]).join(dfs, ["corpus", "term"])
 
 
-def jaccard_pairs(tf: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of documents of a corpus whose term sets have Jaccard index >= ``threshold``.
+def term_set_groups(tf: DataFrame) -> DataFrame:
+    """Group documents of a corpus whose distinct term sets are equal.
 
-    Exact prefix filtering: order each set's terms from rarest to commonest; two
-    sets with Jaccard >= t must share a term among the first |A| - ceil(t|A|) + 1
-    terms of each. Candidates share such a prefix term and pass the size filter
-    t|A| <= |B| <= |A|/t; their exact overlap is then counted with a join on the
-    terms, so no pair is missed and none is reported above its true value.
-    Returns (corpus, doc_a, doc_b, jaccard) with doc_a < doc_b.
+    A set is keyed by its size and the sums of two 64-bit term hashes, split in
+    halves so the sums never overflow. Returns (corpus, doc_id, rep, group_size),
+    ``rep`` being the member id that sorts first.
     """
+    low = F.lit(0xFFFFFFFF)
+    h1 = F.xxhash64(F.col("term"))
+    h2 = F.xxhash64(F.lit("set"), F.col("term"))
+    parts = []
+    for i, h in enumerate((h1, h2)):
+        parts += [F.sum(F.shiftrightunsigned(h, 32)).alias(f"_s{i}hi"), F.sum(h.bitwiseAND(low)).alias(f"_s{i}lo")]
+    keys = tf.select("corpus", "doc_id", "term").groupBy("corpus", "doc_id").agg(F.count("*").alias("_n"), *parts)
+    key = ["corpus", "_n", "_s0hi", "_s0lo", "_s1hi", "_s1lo"]
+    groups = keys.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("group_size"))
+    return keys.join(groups, key).select("corpus", "doc_id", "rep", "group_size")
+
+
+def _distinct_set_pairs(tf: DataFrame, threshold: float) -> DataFrame:
+    """Prefix-filtered Jaccard join over documents with pairwise different term sets."""
     sets = term_sets(tf)
     rank = Window.partitionBy("corpus", "doc_id").orderBy("df", "term")
     # floor instead of ceil keeps the prefix at least as long as needed under rounding.
@@ -100,6 +111,61 @@ def jaccard_pairs(tf: DataFrame, threshold: float) -> DataFrame:
             .select("corpus", "doc_a", "doc_b", "jaccard"))
 
 
+def representative_pairs(tf: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Jaccard pairs between one representative of each distinct term set.
+
+    Documents with equal sets are collapsed first, so a corpus where many
+    documents are copies is joined once per distinct set. Returns the pairs
+    (corpus, doc_a, doc_b, jaccard) over representatives and the groups of
+    :func:`term_set_groups`.
+    """
+    groups = term_set_groups(tf)
+    reps = groups.where(F.col("doc_id") == F.col("rep")).select("corpus", "doc_id")
+    return _distinct_set_pairs(tf.join(reps, ["corpus", "doc_id"], "left_semi"), threshold), groups
+
+
+def jaccard_pairs(tf: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of documents of a corpus whose term sets have Jaccard index >= ``threshold``.
+
+    Exact prefix filtering over distinct term sets: order each set's terms from
+    rarest to commonest; two sets with Jaccard >= t must share a term among the
+    first |A| - ceil(t|A|) + 1 terms of each. Candidates share such a prefix term
+    and pass the size filter t|A| <= |B| <= |A|/t; their exact overlap is then
+    counted with a join on the terms, so no pair is missed and none is reported
+    above its true value. Pairs of representatives are expanded to all members
+    of both groups, and members of one group pair with each other at 1.0.
+    Returns (corpus, doc_a, doc_b, jaccard) with doc_a < doc_b.
+    """
+    rep_pairs, groups = representative_pairs(tf, threshold)
+    members = groups.select("corpus", "rep", "doc_id")
+    ma = members.select("corpus", F.col("rep").alias("doc_a"), F.col("doc_id").alias("_x"))
+    mb = members.select("corpus", F.col("rep").alias("doc_b"), F.col("doc_id").alias("_y"))
+    across = rep_pairs.join(ma, ["corpus", "doc_a"]).join(mb, ["corpus", "doc_b"]).select("corpus", "_x", "_y", "jaccard")
+    copies = groups.where(F.col("group_size") >= 2).select("corpus", "rep", "doc_id")
+    within = (copies.select("corpus", "rep", F.col("doc_id").alias("_x"))
+              .join(copies.select("corpus", "rep", F.col("doc_id").alias("_y")), ["corpus", "rep"])
+              .where(F.col("_x") < F.col("_y")).select("corpus", "_x", "_y", F.lit(1.0).alias("jaccard")))
+    both = across.unionByName(within)
+    return both.select("corpus", F.least("_x", "_y").alias("doc_a"), F.greatest("_x", "_y").alias("doc_b"), "jaccard")
+
+
+def jaccard_families(spark: SparkSession, tf: DataFrame, threshold: float) -> DataFrame:
+    """Families of documents linked by chains of pairs with Jaccard >= ``threshold``.
+
+    Links are found between representatives of distinct term sets only; every
+    copy joins the family of its representative. Families are connected
+    components with two or more members, named by the member id that sorts first.
+    Returns (corpus, doc_id, family_id, family_size).
+    """
+    rep_pairs, groups = representative_pairs(tf, threshold)
+    labels = connected_components(spark, rep_pairs).select("corpus", F.col("doc_id").alias("rep"), "label")
+    docs = (groups.join(labels, ["corpus", "rep"], "left")
+            .select("corpus", "doc_id", F.coalesce(F.col("label"), F.col("rep")).alias("family_id")))
+    sizes = docs.groupBy("corpus", "family_id").agg(F.count("*").alias("family_size"))
+    return (docs.join(sizes, ["corpus", "family_id"]).where(F.col("family_size") >= 2)
+            .select("corpus", "doc_id", "family_id", "family_size"))
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100,
                          checkpoint_every: int = 4) -> DataFrame:
     """Label every vertex of ``edges`` (corpus, doc_a, doc_b) with the least doc_id of its component.

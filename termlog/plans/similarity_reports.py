@@ -28,11 +28,7 @@ def near_duplicate_pairs_approx(spark: SparkSession, root: str, threshold: float
 
 def near_duplicate_components(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Families of documents linked by chains of pairs with Jaccard >= ``threshold``."""
-    edges = similarity.jaccard_pairs(current_term_frequency(spark, root), threshold)
-    labels = similarity.connected_components(spark, edges)
-    sizes = labels.groupBy("corpus", "label").agg(F.count("*").alias("family_size"))
-    return (labels.join(sizes, ["corpus", "label"]).where(F.col("family_size") >= 2)
-            .select("corpus", "doc_id", F.col("label").alias("family_id"), "family_size"))
+    return similarity.jaccard_families(spark, current_term_frequency(spark, root), threshold)
 
 
 def document_similarity_top5(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -111,3 +111,36 @@ def test_cosine_neighbours_equal_brute_force(spark, small_root, light_df, leader
     got = {(r.corpus, r.doc_id, r.rank): (r.neighbor, round(r.cosine, 9))
            for r in cosine_neighbours(scores, 5, light_df=light_df, leaders_per_term=leaders).collect()}
     assert got == expected
+
+
+def _built_term_sets():
+    base = [f"t{i}" for i in range(10)]
+    return {
+        ("a", "d1"): set(base), ("a", "d2"): set(base), ("a", "d3"): set(base),
+        ("a", "d4"): set(base[:9]), ("a", "d5"): {"x", "y"}, ("a", "d6"): {"x", "y"},
+        ("a", "d7"): set(base[:9]) | {"z"}, ("a", "d8"): {"q"},
+        ("b", "d1"): set(base), ("b", "d5"): set(base[1:]) | {"w"}, ("b", "d9"): {"x", "y"},
+    }
+
+
+def test_jaccard_over_copy_groups_equals_brute_force(spark):
+    from termlog.operators.similarity import jaccard_families, jaccard_pairs
+
+    sets = _built_term_sets()
+    tf = spark.createDataFrame([(c, d, t, 1) for (c, d), ts in sets.items() for t in sorted(ts)],
+                               "corpus string, doc_id string, term string, tf bigint")
+    keys = sorted(sets)
+    pairs = {}
+    for i, x in enumerate(keys):
+        for y in keys[i + 1:]:
+            if x[0] == y[0]:
+                j = len(sets[x] & sets[y]) / len(sets[x] | sets[y])
+                if j >= 0.8:
+                    pairs[(x[0], x[1], y[1])] = j
+    got = {(r.corpus, r.doc_a, r.doc_b): r.jaccard for r in jaccard_pairs(tf, 0.8).collect()}
+    assert got == pytest.approx(pairs)
+    assert ("a", "d1", "d2") in got and ("a", "d5", "d6") in got
+    families = {(r.corpus, r.doc_id): (r.family_id, r.family_size)
+                for r in jaccard_families(spark, tf, 0.8).collect()}
+    assert families == {("a", d): ("d1", 5) for d in ("d1", "d2", "d3", "d4", "d7")} | {
+        ("a", "d5"): ("d5", 2), ("a", "d6"): ("d5", 2), ("b", "d1"): ("d1", 2), ("b", "d5"): ("d1", 2)}
