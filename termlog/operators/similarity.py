@@ -166,32 +166,38 @@ def jaccard_families(spark: SparkSession, tf: DataFrame, threshold: float) -> Da
             .select("corpus", "doc_id", "family_id", "family_size"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Label every vertex of ``edges`` (corpus, doc_a, doc_b) with the least doc_id of its component.
 
-    Minimum-label propagation: each round, every vertex takes the least label
-    among itself and its neighbours, until no label changes. Rounds are bounded by
-    the component diameter; lineage is cut with a reliable checkpoint every few
-    rounds. Returns (corpus, doc_id, label).
+    Minimum-label propagation with pointer jumping: each round, every vertex
+    takes the least label among itself and its neighbours, then the label of its
+    label. A label is always a vertex of the same component and only decreases,
+    so the loop ends, and at the fixed point every component carries its least
+    vertex. Jumping lets a label travel about twice as far each round, so a chain
+    of n documents settles in about log n rounds. Lineage is cut with a reliable
+    checkpoint every few rounds. Returns (corpus, doc_id, label).
     """
     ensure_checkpoint_dir(spark)
     both = (edges.select("corpus", F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
             .unionByName(edges.select("corpus", F.col("doc_b").alias("src"), F.col("doc_a").alias("dst")))
             .distinct().checkpoint())
     labels = both.select("corpus", F.col("src").alias("doc_id")).distinct().withColumn("label", F.col("doc_id"))
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         offered = (both.join(labels.withColumnRenamed("doc_id", "src"), ["corpus", "src"])
                    .select("corpus", F.col("dst").alias("doc_id"), "label"))
-        updated = (labels.unionByName(offered).groupBy("corpus", "doc_id").agg(F.min("label").alias("label")))
+        spread = labels.unionByName(offered).groupBy("corpus", "doc_id").agg(F.min("label").alias("label"))
+        parents = spread.select("corpus", F.col("doc_id").alias("label"), F.col("label").alias("_up"))
+        updated = (spread.join(parents, ["corpus", "label"], "left")
+                   .select("corpus", "doc_id", F.least("label", F.coalesce("_up", "label")).alias("label")))
         if round_no % checkpoint_every == 0:
             updated = updated.checkpoint()
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), ["corpus", "doc_id"])
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 # Posting lists longer than this are "common": they are never joined with

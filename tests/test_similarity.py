@@ -144,3 +144,16 @@ def test_jaccard_over_copy_groups_equals_brute_force(spark):
                 for r in jaccard_families(spark, tf, 0.8).collect()}
     assert families == {("a", d): ("d1", 5) for d in ("d1", "d2", "d3", "d4", "d7")} | {
         ("a", "d5"): ("d5", 2), ("a", "d6"): ("d5", 2), ("b", "d1"): ("d1", 2), ("b", "d5"): ("d1", 2)}
+
+
+def test_components_of_a_long_chain(spark):
+    from termlog.operators.similarity import connected_components
+
+    n = 300
+    names = [f"v{i:04d}" for i in range(n)]
+    edges = spark.createDataFrame([("c", names[i], names[i + 1]) for i in range(n - 1)]
+                                  + [("d", "x2", "x1"), ("d", "x3", "x4")],
+                                  "corpus string, doc_a string, doc_b string")
+    got = {(r.corpus, r.doc_id): r.label for r in connected_components(spark, edges).collect()}
+    assert got == {("c", v): "v0000" for v in names} | {("d", "x1"): "x1", ("d", "x2"): "x1",
+                                                        ("d", "x3"): "x3", ("d", "x4"): "x3"}
