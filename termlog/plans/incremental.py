@@ -84,15 +84,41 @@ def corpus_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 SCORE_COLUMNS = ("corpus", "term", "doc_id", "tf", "df", "n_docs", "tfidf")
 
 
+def read_carried(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame | None:
+    """The current rows of a per-corpus table that snapshots carry over by reference.
+
+    The latest snapshot's ``manifest`` names, per corpus, the snapshot folder
+    whose ``table`` holds that corpus's current rows. Each named folder is read
+    once, filtered to the corpora it still holds. Only the manifest, one row per
+    corpus, reaches the driver.
+    """
+    manifest = store.read("manifest")
+    if manifest is None:
+        return None
+    holders: dict[str, list[str]] = {}
+    for r in manifest.collect():
+        holders.setdefault(r["folder"], []).append(r["corpus"])
+    parts = [spark.read.parquet(f"{folder}/{table}").where(F.col("corpus").isin(corpora))
+             for folder, corpora in sorted(holders.items())]
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFrame, state_dir: str,
                         window_micros: int = 7 * DAY_MICROS) -> DataFrame:
     """Keep a stored TF-IDF table current as file versions arrive; return the scores.
 
-    State per batch: the current version of each document, its term counts and
-    the scores. Only documents replaced or added by the batch are tokenized; the
-    counts of the others are carried over. Document frequencies, corpus sizes and
-    scores are then recomputed from the stored counts, which updates every row
-    whose df or n_docs changed.
+    State per batch: the current version of each document, the corpus sizes, and
+    per corpus its term counts and scores. Only documents replaced or added by
+    the batch are tokenized. Only corpora the batch changes get new counts and
+    scores, computed from the stored counts so every row whose df or n_docs
+    changed is updated; the rows of all other corpora stay in the snapshot that
+    wrote them and the new manifest points there, so a batch costs the size of
+    the corpora it touches rather than of the whole table.
     """
     store = SnapshotStore(spark, state_dir)
     visible = lines.where(~is_hidden_name(F.col("file_name")))
@@ -113,28 +139,43 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
                        .where(F.col("_stored").isNull() | (F.col("version") > F.col("_stored")))
                        .select("corpus", "file_name", "version"))
             kept_docs = docs.join(changed.withColumnRenamed("file_name", "doc_id"), ["corpus", "doc_id"], "left_anti")
+        # The corpora this batch changes; one row per corpus reaches the driver.
+        touched = sorted(r["corpus"] for r in changed.select("corpus").distinct().collect())
         changed_docs = changed.select("corpus", F.col("file_name").alias("doc_id"), "version")
         new_docs = changed_docs if kept_docs is None else kept_docs.unionByName(changed_docs)
         fresh_lines = arriving.join(changed, ["corpus", "file_name", "version"], "left_semi")
         fresh_tf = tfidf.term_frequency(tfidf.tokenize(
             fresh_lines.select("corpus", F.col("file_name").alias("doc_id"), F.col("line").alias("text"))))
-        old_tf = store.read("tf")
-        new_tf = fresh_tf if old_tf is None else (
-            old_tf.join(changed_docs.select("corpus", "doc_id"), ["corpus", "doc_id"], "left_anti")
-            .unionByName(fresh_tf.select(*old_tf.columns)))
+        old_tf = read_carried(spark, store, "tf")
+        if old_tf is None:
+            new_tf = fresh_tf
+        else:
+            new_tf = (old_tf.where(F.col("corpus").isin(touched))
+                      .join(changed_docs.select("corpus", "doc_id"), ["corpus", "doc_id"], "left_anti")
+                      .unionByName(fresh_tf.select(*old_tf.columns)))
         names = listed.unionByName(new_docs.select("corpus", "doc_id")).distinct()
         sizes = (folders.join(names.groupBy("corpus").agg(F.count("*").alias("n_docs")), "corpus", "left")
                  .select("corpus", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")))
+        old_manifest = store.read("manifest")
         # The new state is written before it is scored, so scoring reads stored counts.
         folder = store.new_folder(batch)
         new_docs.write.parquet(f"{folder}/docs")
         new_tf.write.parquet(f"{folder}/tf")
         sizes.write.parquet(f"{folder}/sizes")
         stored_tf = spark.read.parquet(f"{folder}/tf")
-        scores = tfidf.score(tfidf.postings(stored_tf), spark.read.parquet(f"{folder}/sizes"))
+        stored_sizes = spark.read.parquet(f"{folder}/sizes").where(F.col("corpus").isin(touched))
+        scores = tfidf.score(tfidf.postings(stored_tf), stored_sizes)
         scores.select(*SCORE_COLUMNS).write.parquet(f"{folder}/scores")
+        here = spark.createDataFrame([(c, folder) for c in touched], "corpus string, folder string")
+        manifest = here if old_manifest is None else (
+            old_manifest.where(~F.col("corpus").isin(touched)).unionByName(here))
+        manifest.write.parquet(f"{folder}/manifest")
         fs.write_marker(spark, f"{folder}/{COMMITTED}", str(batch))
-    return store.read("scores").select(*SCORE_COLUMNS)
+    scores = read_carried(spark, store, "scores")
+    if scores is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(
+            SCORE_COLUMNS, ("string", "string", "string", "bigint", "bigint", "bigint", "double"))))
+    return scores.select(*SCORE_COLUMNS)
 
 
 def tfidf_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
