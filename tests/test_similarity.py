@@ -102,11 +102,12 @@ def _brute_force_neighbours(scores, k):
     return out
 
 
-@pytest.mark.parametrize("light_df,leaders", [(512, 512), (3, 2), (0, 1), (0, 0), (1, 40)])
-def test_cosine_neighbours_equal_brute_force(spark, small_root, light_df, leaders):
+@pytest.mark.parametrize("folder,light_df,leaders", [("sf0.001", 512, 512), ("sf0.001", 3, 2), ("sf0.001", 0, 1),
+                                                     ("sf0.001", 0, 0), ("sf0.001", 1, 40), ("odd", 2, 1)])
+def test_cosine_neighbours_equal_brute_force(spark, folder, light_df, leaders):
     from termlog.operators.similarity import cosine_neighbours
 
-    scores = corpus_reports.reference_scores(spark, small_root)
+    scores = corpus_reports.reference_scores(spark, os.path.join(data_root(), folder))
     expected = _brute_force_neighbours(scores.toPandas(), 5)
     got = {(r.corpus, r.doc_id, r.rank): (r.neighbor, round(r.cosine, 9))
            for r in cosine_neighbours(scores, 5, light_df=light_df, leaders_per_term=leaders).collect()}
