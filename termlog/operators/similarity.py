@@ -119,6 +119,10 @@ def representative_pairs(tf: DataFrame, threshold: float) -> tuple[DataFrame, Da
     (corpus, doc_a, doc_b, jaccard) over representatives and the groups of
     :func:`term_set_groups`.
     """
+    # Every step below reads the term sets; storing them once keeps the text from
+    # being scanned and tokenized again for each.
+    ensure_checkpoint_dir(tf.sparkSession)
+    tf = tf.select("corpus", "doc_id", "term").checkpoint()
     groups = term_set_groups(tf)
     reps = groups.where(F.col("doc_id") == F.col("rep")).select("corpus", "doc_id")
     return _distinct_set_pairs(tf.join(reps, ["corpus", "doc_id"], "left_semi"), threshold), groups
