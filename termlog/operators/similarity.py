@@ -234,6 +234,7 @@ def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
       of their long lists.
 
     The non-zero postings are checkpointed once, as every branch reads them.
+    When no posting list is long, the self-join alone is the whole plan.
     Ties on cosine (to 9 places) go to the neighbour that sorts first.
     Returns (corpus, doc_id, rank, neighbor, cosine).
     """
@@ -265,6 +266,27 @@ def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
     lb = light.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"))
     light_rows = pair(la.join(lb, ["corpus", "term"]).where(F.col("_x") != F.col("_y")), "_x", "_y",
                       F.col("_wx") * F.col("_wy"))
+
+    na = norms.select("corpus", F.col("doc_id").alias("doc_a"), F.col("norm").alias("n_a"))
+    nb = norms.select("corpus", F.col("doc_id").alias("doc_b"), F.col("norm").alias("n_b"))
+
+    def cosines(d):
+        return (d.join(na, ["corpus", "doc_a"]).join(nb, ["corpus", "doc_b"])
+                .select("corpus", "doc_a", "doc_b", (F.col("dot") / (F.col("n_a") * F.col("n_b"))).alias("cosine"))
+                .where(F.col("cosine") > 0))
+
+    order = [F.round("cosine", 9).desc(), F.col("doc_b").asc()]
+
+    def finish(ranked_pairs):
+        return ranked_pairs.select("corpus", F.col("doc_a").alias("doc_id"), "rank", F.col("doc_b").alias("neighbor"),
+                                   "cosine")
+
+    # Without long posting lists the self-join already reaches every pair; one
+    # small query over the stored frequencies decides, as the plans differ.
+    if dfs.where(F.col("_df") > light_df).limit(1).count() == 0:
+        dots = light_rows.groupBy("corpus", "doc_a", "doc_b").agg(F.sum("_p").alias("dot"))
+        return finish(top_k(cosines(dots), ["corpus", "doc_a"], order, k))
+
     led = (leaders.select("corpus", "term", F.col("doc_id").alias("_x"), F.col("tfidf").alias("_wx"))
            .join(heavy.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"), "_leads"),
                  ["corpus", "term"])
@@ -283,15 +305,6 @@ def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
     dots = (reached.join(rest, ["corpus", "doc_a", "doc_b"], "left")
             .select("corpus", "doc_a", "doc_b", (F.col("_dot1") + F.coalesce(F.col("_dot2"), F.lit(0.0))).alias("dot")))
 
-    na = norms.select("corpus", F.col("doc_id").alias("doc_a"), F.col("norm").alias("n_a"))
-    nb = norms.select("corpus", F.col("doc_id").alias("doc_b"), F.col("norm").alias("n_b"))
-
-    def cosines(d):
-        return (d.join(na, ["corpus", "doc_a"]).join(nb, ["corpus", "doc_b"])
-                .select("corpus", "doc_a", "doc_b", (F.col("dot") / (F.col("n_a") * F.col("n_b"))).alias("cosine"))
-                .where(F.col("cosine") > 0))
-
-    order = [F.round("cosine", 9).desc(), F.col("doc_b").asc()]
     best = top_k(cosines(dots), ["corpus", "doc_a"], order, k)
     kth = best.groupBy("corpus", "doc_a").agg(F.count("*").alias("_n"), F.min("cosine").alias("_kth"))
     bounds = (trailing.join(ceilings, ["corpus", "term"])
@@ -304,6 +317,4 @@ def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
              .where(F.col("doc_a") != F.col("doc_b"))
              .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("dot"))
              .join(reached, ["corpus", "doc_a", "doc_b"], "left_anti"))
-    ranked_all = top_k(best.drop("rank").unionByName(cosines(extra)), ["corpus", "doc_a"], order, k)
-    return ranked_all.select("corpus", F.col("doc_a").alias("doc_id"), "rank", F.col("doc_b").alias("neighbor"),
-                             "cosine")
+    return finish(top_k(best.drop("rank").unionByName(cosines(extra)), ["corpus", "doc_a"], order, k))
