@@ -38,7 +38,10 @@ def _branches(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Windows (doc_id, start) of ``docs`` (doc_id, text) that a document with a smaller doc_id holds too."""
+    """Runs of windows of ``docs`` (doc_id, text) that documents with smaller doc_ids hold too.
+
+    Returns doc_id, the first window's start and the number ``n`` of windows, each from the next word on.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,32 +55,48 @@ def shared_windows(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.record_batch([pa.array(branch[at][new].view(np.int64)), pa.array(ids[block.row + rows[new]])],
                                       ["prefix", "doc_id"])
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lists = batch["doc_id"].to_numpy(zero_copy_only=False), batch["prefixes"].cast(pa.large_list(pa.int64()))
-            sizes = np.diff(lists.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(ids)), sizes).astype(np.uint64)
-            wanted = np.sort(lists.flatten().to_numpy().view(np.uint64) ^ mix(owner))
+            batch = batch.filter(batch["_prefixes"].is_valid())
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            lists = batch["_prefixes"].cast(pa.large_list(pa.int64()))
+            owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy())).astype(np.uint64)
+            wanted = lists.flatten().to_numpy().view(np.uint64) ^ mix(owner)
             for block in blocks(batch["text"]):
                 branch, whole = _branches(block, window)
                 at = np.flatnonzero(whole)
-                rows = block.row + block.rows()[at]
-                at_kept = np.isin(branch[at] ^ mix(rows.astype(np.uint64)), wanted)
-                at, rows = at[at_kept], rows[at_kept]
+                rows = block.rows()[at]
+                kept = np.isin(branch[at] ^ mix((block.row + rows).astype(np.uint64)), wanted)
+                at, rows = at[kept], rows[kept]
+                new = np.ones(len(at) + 1, dtype=bool)
+                new[1:-1] = (np.diff(at) > 1) | (np.diff(branch[at]) != 0) | (np.diff(rows) != 0)
+                bounds = np.flatnonzero(new)
+                a, b, rows = at[bounds[:-1]], at[bounds[1:] - 1], rows[bounds[:-1]]
                 yield pa.record_batch(
-                    [pa.array(block.windows(window)[0][at].view(np.int64)), pa.array(ids[rows]),
-                     pa.array((at - block.first[rows - block.row]).astype(np.int32))], ["node", "doc_id", "start"])
+                    [pa.array(block.spans(a, b + window).view(np.int64)), pa.array(ids[block.row + rows]),
+                     pa.array((a - block.first[rows]).astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
+                                              pa.array(block.windows(window)[0][at].view(np.int64)))],
+                    ["path", "doc_id", "start", "nodes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     branches = docs.select("doc_id", "text").mapInArrow(prefixes, f"prefix long, doc_id {kind}")
     inner = (branches.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
              .where("a < b").select("prefix"))
-    followed = branches.join(inner, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("prefixes"))
-    leaves = (docs.join(followed, "doc_id").select("doc_id", "text", "prefixes")
-              .mapInArrow(suffixes, f"node long, doc_id {kind}, start int"))
+    followed = branches.join(inner, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("_prefixes"))
+    # A left join of all columns, so that Spark shuffles the texts once for this and for the cutting.
+    found = docs.join(followed, "doc_id", "left").mapInArrow(
+        paths, f"path long, doc_id {kind}, start int, nodes array<bigint>")
+    # Neighbouring windows of a branch form a path. Documents that share a whole path with an
+    # earlier one are settled by that; only the first of them is followed window by window.
+    placed = found.join(found.groupBy("path").agg(F.min("doc_id").alias("least")), "path")
+    settled = placed.where("doc_id > least").select("doc_id", "start", F.size("nodes").alias("n"))
+    leaves = placed.where("doc_id = least").select("doc_id", "start", F.posexplode("nodes").alias("i", "node")).select(
+        "node", "doc_id", (F.col("start") + F.col("i")).alias("start"))
     nodes = (leaves.groupBy("node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("b"))
              .where("least < b").select("node", "least"))
-    return leaves.join(nodes, "node").where(F.col("doc_id") > F.col("least")).select("doc_id", "start")
+    return settled.unionByName(leaves.join(nodes, "node").where("doc_id > least")
+                               .select("doc_id", "start", F.lit(1).alias("n")))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -90,12 +109,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     document of a passage always keeps it. Columns named n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
-    repeats = shared_windows(docs, window).groupBy("doc_id").agg(F.collect_list("start").alias("_starts"))
+    repeats = shared_windows(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["_starts"]
+            lists = batch["_runs"]
             n_words, n_removed, texts = [], [], []
             for block in blocks(batch["text"]):
                 counts = np.diff(block.first)
@@ -107,9 +126,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                         texts.append(given.as_py())
                         continue
                     edges = np.zeros(n + 1, dtype=np.int64)
-                    at = lists[block.row + i].values.to_numpy()
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
+                    start, length = (x.to_numpy() for x in lists[block.row + i].values.flatten())
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + length + window - 1, -1)
                     gone = np.cumsum(edges)[:n] > 0
                     begin = block.starts[block.first[i]:block.first[i + 1]]
                     bounds = np.append(begin, block.offsets[i + 1])

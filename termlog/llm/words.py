@@ -72,6 +72,10 @@ class Block:
         whole[:] = np.arange(n) + size <= row_end
         return out, whole
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the words from each start up to its end."""
+        return _span_hashes(self.hashes, starts, ends, WORD_BASE) ^ mix((ends - starts).astype(np.uint64))
+
     def rows(self) -> np.ndarray:
         """The row of each word, counted from the block's first."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
