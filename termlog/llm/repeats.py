@@ -91,7 +91,7 @@ def shared_windows(docs: DataFrame, window: int) -> DataFrame:
     # earlier one are settled by that; only the first of them is followed window by window.
     placed = found.join(found.groupBy("path").agg(F.min("doc_id").alias("least")), "path")
     settled = placed.where("doc_id > least").select("doc_id", "start", F.size("nodes").alias("n"))
-    leaves = placed.where("doc_id = least").select("doc_id", "start", F.posexplode("nodes").alias("i", "node")).select(
+    leaves = placed.where("doc_id <= least").select("doc_id", "start", F.posexplode("nodes").alias("i", "node")).select(
         "node", "doc_id", (F.col("start") + F.col("i")).alias("start"))
     nodes = (leaves.groupBy("node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("b"))
              .where("least < b").select("node", "least"))
