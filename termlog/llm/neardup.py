@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shingle; one without words (or null) has none and stays alone.
 
     Documents with equal sets are joined once. In each group of equal keys all documents
-    are first compared with the least one; afterwards only pairs that are still in
+    are first compared with the best connected one; afterwards only pairs that are still in
     different groups are compared, so thousands of copies cost thousands of comparisons
     and not their square, and no link is lost.
     """
@@ -154,15 +154,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("doc_id").alias("doc_id"))
     keys = (distinct.select("doc_id", "signature")
             .mapInArrow(_keys, f"key long, doc_id {kind}, low long, high long").repartition("key"))
-    first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "low", "high")).alias("first"), F.count("*").alias("n"))
-    shared = stored(keys.join(first.where("n > 1"), "key").select("key", "doc_id", "low", "high", "first"), "keys")
-
-    near_first = (shared.alias("k").where((F.col("doc_id") > F.col("first.doc_id")) & _close("k", "first"))
-                  .select(F.col("first.doc_id").alias("doc_a"), F.col("doc_id").alias("doc_b")).distinct())
+    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(keys.join(several, "key"), "keys")
+    # The document with most partners is the likeliest origin of a group of copies, and similar to most of them.
+    known = shared.groupBy("doc_id").agg(F.sum("n").alias("partners"))
+    first = shared.join(known, "doc_id").groupBy("key").agg(
+        F.max(F.struct("partners", "doc_id", "low", "high")).alias("first"))
+    near_first = (shared.join(first, "key").alias("k")
+                  .where((F.col("doc_id") != F.col("first.doc_id")) & _close("k", "first"))
+                  .select(F.least("doc_id", "first.doc_id").alias("doc_a"),
+                          F.greatest("doc_id", "first.doc_id").alias("doc_b")).distinct())
     links = stored(_similar(docs, stored(near_first, "pairs-1"), percent), "links-1")
     groups = _groups(links)
 
-    labelled = (shared.drop("first").join(groups, "doc_id", "left")
+    labelled = (shared.join(groups, "doc_id", "left")
                 .withColumn("label", F.coalesce("label", "doc_id")))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
     open_keys = stored(labelled.join(mixed.select("key"), "key"), "open-keys")
