@@ -6,7 +6,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -32,6 +32,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        names = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(names.values()) + 1, dtype=bool)
+        self.closing[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -39,41 +42,54 @@ class WordTokenizer:
         self.ids, self.ends = array("I"), array("q", [0])
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.index) + len(words) > MOST_WORDS:
-            self._forget()
-        parts = {}
+        """Store the ids of new words. A word of letters and a tail of punctuation is made of its two parts."""
+        pairs, whole = {}, []
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            parts[word] = (stem, word[len(stem):]) if stem.isalpha() else (word, "")
-        texts = list({part for pair in parts.values() for part in pair if part and part not in self.index})
-        found = {text: e.ids for text, e in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
-
-        def add(word: str, ids: list[int]) -> None:
-            self.ids.extend(ids)
-            self.index[word] = len(self.ends) - 1
-            self.ends.append(len(self.ids))
-
-        def known(part: str) -> list[int]:
-            i = self.index[part]
-            return self.ids[self.ends[i]:self.ends[i + 1]].tolist()
-
-        for text, ids in found.items():
-            add(text, ids)
-        for word, pair in parts.items():
+            if stem.isalpha() or not stem:
+                pairs[word] = (stem.lower() if stem.isascii() else stem, word[len(stem):])
+            else:
+                whole.append(word)
+        parts = list({part for pair in pairs.values() for part in pair}.difference(self.index, [""]))
+        for i in range(0, len(parts), 4096):
+            some = parts[i:i + 4096]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1  # each part's last token is marked as the end of a word
+            self._add(some, ids, ends)
+        found = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        self._add(whole, [i for e in found for i in e.ids], np.cumsum([len(e.ids) for e in found], dtype=np.int64))
+        for word, (stem, tail) in pairs.items():
             if word not in self.index:
-                add(word, [i for part in pair if part for i in known(part)])
+                if stem and tail:
+                    s, t = self.index[stem], self.index[tail]
+                    self.ids.extend(self.ids[self.ends[s]:self.ends[s + 1]] + self.ids[self.ends[t]:self.ends[t + 1]])
+                    self.index[word] = len(self.ends) - 1
+                    self.ends.append(len(self.ids))
+                else:  # a capitalised word has the ids of its lower-case form
+                    self.index[word] = self.index[stem or tail]
+
+    def _add(self, words: list[str], ids: np.ndarray | list[int], ends: np.ndarray) -> None:
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        at = len(self.ends) - 1
+        self.ends.extend((ends + len(self.ids)).tolist())
+        self.ids.extend(ids.tolist() if isinstance(ids, np.ndarray) else ids)
+        self.index.update(zip(words, range(at, at + len(words))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids begin (and the last ones end). Null is empty."""
         texts = [text or "" for text in texts]
         words = [text.split() if not ODD_SPACE.search(text) else [text] for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.index)
-        if new:
-            if len(self.index) + len(new) > MOST_WORDS:
-                new = set(chain.from_iterable(words))
-            self._learn(new)
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+        flat = list(chain.from_iterable(words))
+        at = np.fromiter(map(self.index.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            if len(self.index) + len(missing) > MOST_WORDS:
+                self._forget()
+                missing = np.arange(len(flat))
+            self._learn({flat[i] for i in missing})
+            at[missing] = [self.index[flat[i]] for i in missing]
         ends = np.frombuffer(self.ends, np.int64)
         begins, sizes = ends[at], ends[at + 1] - ends[at]
         sums = np.concatenate([[0], np.cumsum(sizes)])
