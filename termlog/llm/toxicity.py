@@ -21,6 +21,7 @@ from termlog.llm.words import IS_LETTER, Block, blocks
 from termlog.sources.tables import read_table
 
 HASH_BITS = 18
+UNSEEN = -8.0  # log-odds of a word that training never met
 
 
 @dataclass
@@ -88,7 +89,7 @@ def _mark_words(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.
         seen = np.unique((hashes << HASH_BITS | before)[of_toxic == state])  # copies of a passage count once
         counts.append(np.bincount(seen >> HASH_BITS, minlength=1 << HASH_BITS))
     share = [c / max(1, (toxic == state).sum()) for state, c in enumerate(counts)]
-    marked = (counts[1] >= 8) & (share[1] >= 0.05) & (share[1] > 10 * share[0])
+    marked = (counts[1] >= 5) & (share[1] >= 0.01) & (share[1] > 10 * share[0])
     return (marked[hashes] & (of_toxic == 1)).astype(float)
 
 
@@ -100,7 +101,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> Field:
         sizes.append(np.diff(block.first))
     hashes = np.concatenate([*hashes, np.empty(0, np.int64)])
     first = np.concatenate([[0], *map(np.asarray, sizes)]) if not sizes else np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-    field = Field(np.full(1 << HASH_BITS, -4.0), np.zeros((2, 2)), np.array([-3.0, 1.0, 0.0]))
+    field = Field(np.full(1 << HASH_BITS, UNSEEN), np.zeros((2, 2)), np.array([-3.0, 0.0, 0.0]))
     if not len(hashes) or len(np.unique(toxic)) < 2:
         return field
     labels = _mark_words(hashes, first, toxic)
@@ -115,7 +116,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> Field:
         # A word's step is its mean error, scaled by its spread: Newton's step on the diagonal.
         error = np.bincount(hashes, labels - p, minlength=1 << HASH_BITS)
         spread = np.bincount(hashes, p * (1 - p), minlength=1 << HASH_BITS)
-        field.words += np.clip((error - 0.01 * (field.words + 4)) / (spread + 0.01 + 1e-3 * totals), -1, 1)
+        field.words += np.clip((error - 0.01 * (field.words - UNSEEN)) / (spread + 0.01 + 1e-3 * totals), -1, 1)
         odds = np.exp(field.words[hashes[at]])
         weights = np.exp(field.pairs)
         f, b = forward[at - 1], backward[at] * odds
