@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from oracle import duck
 from termlog.plans import corpus_reports, log_reports
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from termlog.plans import corpus_reports, incremental
 from termlog.session import fresh_work_dir
 from termlog.sources.snapshots import SnapshotStore

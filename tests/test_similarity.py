@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from oracle import duck
 from termlog.plans import corpus_reports, similarity_reports
 

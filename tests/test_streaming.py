@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from termlog.operators import logs
 from termlog.plans import corpus_reports, log_reports
 from termlog.streaming import access_log as log_streams
