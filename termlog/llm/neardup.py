@@ -10,15 +10,14 @@ confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.llm.words import blocks, mix
-from termlog.operators.similarity import connected_components
-from termlog.session import ensure_checkpoint_dir, fresh_work_dir
+from termlog.session import fresh_work_dir
 from termlog.sources.tables import read_table
 
 SHINGLE = 5
@@ -140,7 +139,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     and not their square, and no link is lost.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     work = fresh_work_dir(spark, "near-duplicates")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -165,7 +163,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                   .select(F.least("doc_id", "first.doc_id").alias("doc_a"),
                           F.greatest("doc_id", "first.doc_id").alias("doc_b")).distinct())
     links = stored(_similar(docs, stored(near_first, "pairs-1"), percent), "links-1")
-    groups = _groups(links)
+    groups = _groups(links, stored, "groups-1")
 
     labelled = (shared.join(groups, "doc_id", "left")
                 .withColumn("label", F.coalesce("label", "doc_id")))
@@ -176,15 +174,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                      & (F.col("x.label") != F.col("y.label")) & _close("x", "y"))
               .select(F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")).distinct())
     more = stored(_similar(docs, stored(across, "pairs-2"), percent), "links-2")
-    groups = _groups(links.unionByName(more))
+    groups = _groups(links.unionByName(more), stored, "groups-2")
 
     members = signed.join(distinct.withColumnRenamed("doc_id", "twin").drop("signature"), ["digest", "n_shingles"], "left")
     return (members.join(groups.withColumnRenamed("doc_id", "twin"), "twin", "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "twin", "doc_id").alias("component_id")))
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    labels = connected_components(links.sparkSession, links.withColumn("corpus", F.lit(0)))
+def _groups(links: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
+    """The least doc_id (``label``) of the chain of ``links`` that each linked document belongs to.
+
+    In each round a document takes the least label among its neighbours', and then that
+    label's own. Rounds are stored, so a lost executor costs one round at most.
+    """
+    both = stored(links.unionByName(links.select(F.col("doc_b").alias("doc_a"), F.col("doc_a").alias("doc_b"))),
+                  f"{name}-links")
+    labels = stored(both.groupBy(F.col("doc_a").alias("doc_id")).agg(F.min("doc_b").alias("label")).select(
+        "doc_id", F.least("doc_id", "label").alias("label"), F.lit(True).alias("moved")), f"{name}-0")
+    step = 0
+    while not labels.where("moved").isEmpty():
+        step += 1
+        now = labels.select("doc_id", "label")
+        offers = both.join(now.toDF("doc_b", "label"), "doc_b").select(F.col("doc_a").alias("doc_id"), "label")
+        best = (now.withColumn("old", F.col("label")).unionByName(offers, allowMissingColumns=True)
+                .groupBy("doc_id").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        jumped = best.join(now.toDF("label", "up"), "label", "left").select(
+            "doc_id", F.least("label", "up").alias("label"), "old")
+        labels = stored(jumped.select("doc_id", "label", (F.col("label") != F.col("old")).alias("moved")),
+                        f"{name}-{step}")
     return labels.select("doc_id", "label")
 
 

@@ -1,7 +1,7 @@
 """Removal of passages that stand in several documents.
 
 Works on the suffix tree of all texts, cut off at the window length. Branches are split
-by prefix: first by 25 words, and only a prefix that two documents share is followed
+by prefix: first by 15 words, and only a prefix that occurs twice is followed
 down to the full window. The inner nodes left at that depth are the repeated passages.
 Each level of the tree is an aggregate by prefix hash, so no branch, however common its
 passage, has to fit one task.
@@ -19,17 +19,19 @@ from pyspark.sql.types import StructType
 from termlog.llm.words import Block, blocks, mix
 from termlog.sources.tables import read_table
 
+PREFIX = 0.3  # of a window
+
 
 def _branches(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window from each word on, the prefix that stands for its branch; and whether the window is whole.
 
-    It is the least hash of half a window inside the window. Equal windows thus have the
+    It is the least hash of ``PREFIX`` of the window's words in a row. Equal windows thus have the
     same, and neighbouring windows mostly share theirs, so few prefixes need comparing.
     """
-    half = window // 2
-    least, _ = block.windows(half)
+    size = max(1, int(window * PREFIX))
+    least, _ = block.windows(size)
     _, whole = block.windows(window)
-    span, wanted = 1, window - half + 1
+    span, wanted = 1, window - size + 1
     while span < wanted:
         step = min(span, wanted - span)
         least[:-step] = np.minimum(least[:-step], least[step:])
@@ -81,8 +83,7 @@ def shared_windows(docs: DataFrame, window: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     branches = docs.select("doc_id", "text").mapInArrow(prefixes, f"prefix long, doc_id {kind}")
-    inner = (branches.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-             .where("a < b").select("prefix"))
+    inner = branches.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
     followed = branches.join(inner, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("_prefixes"))
     # A left join of all columns, so that Spark shuffles the texts once for this and for the cutting.
     found = docs.join(followed, "doc_id", "left").mapInArrow(
@@ -93,8 +94,7 @@ def shared_windows(docs: DataFrame, window: int) -> DataFrame:
     settled = placed.where("doc_id > least").select("doc_id", "start", F.size("nodes").alias("n"))
     leaves = placed.where("doc_id <= least").select("doc_id", "start", F.posexplode("nodes").alias("i", "node")).select(
         "node", "doc_id", (F.col("start") + F.col("i")).alias("start"))
-    nodes = (leaves.groupBy("node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("b"))
-             .where("least < b").select("node", "least"))
+    nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("least"))
     return settled.unionByName(leaves.join(nodes, "node").where("doc_id > least")
                                .select("doc_id", "start", F.lit(1).alias("n")))
 
