@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shingle; one without words (or null) has none and stays alone.
 
     Documents with equal sets are joined once. In each group of equal keys all documents
-    are first compared with the best connected one; afterwards only pairs that are still in
+    are first compared with one, then with another; afterwards only pairs that are still in
     different groups are compared, so thousands of copies cost thousands of comparisons
     and not their square, and no link is lost.
     """
@@ -154,27 +154,31 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .mapInArrow(_keys, f"key long, doc_id {kind}, low long, high long").repartition("key"))
     several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(keys.join(several, "key"), "keys")
-    # The document with most partners is the likeliest origin of a group of copies, and similar to most of them.
+    # First every document is compared with the best connected one under each key, the likeliest
+    # origin of a group of copies; then with one drawn anew for each key, so with up to 55 others.
     known = shared.groupBy("doc_id").agg(F.sum("n").alias("partners"))
-    first = shared.join(known, "doc_id").groupBy("key").agg(
-        F.max(F.struct("partners", "doc_id", "low", "high")).alias("first"))
-    near_first = (shared.join(first, "key").alias("k")
-                  .where((F.col("doc_id") != F.col("first.doc_id")) & _close("k", "first"))
-                  .select(F.least("doc_id", "first.doc_id").alias("doc_a"),
-                          F.greatest("doc_id", "first.doc_id").alias("doc_b")).distinct())
-    links = stored(_similar(docs, stored(near_first, "pairs-1"), percent), "links-1")
-    groups = _groups(links, stored, "groups-1")
-
-    labelled = (shared.join(groups, "doc_id", "left")
-                .withColumn("label", F.coalesce("label", "doc_id")))
+    links, labelled = None, shared.withColumn("label", F.col("doc_id"))
+    for name, rank in (("origin", F.col("partners")), ("drawn", F.xxhash64("key", "doc_id"))):
+        first = labelled.join(known, "doc_id").groupBy("key").agg(
+            F.max(F.struct(rank.alias("rank"), "doc_id", "low", "high", "label")).alias("first"))
+        near_first = (labelled.join(first, "key").alias("k")
+                      .where((F.col("label") != F.col("first.label")) & _close("k", "first"))
+                      .select(F.least("doc_id", "first.doc_id").alias("doc_a"),
+                              F.greatest("doc_id", "first.doc_id").alias("doc_b")).distinct())
+        new = stored(_similar(docs, stored(near_first, f"{name}-pairs"), percent), f"{name}-similar")
+        links = new if links is None else links.unionByName(new)
+        groups = _groups(links, stored, f"{name}-groups")
+        labelled = (shared.join(groups, "doc_id", "left")
+                    .withColumn("label", F.coalesce("label", "doc_id")))
+
     mixed = labelled.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
     open_keys = stored(labelled.join(mixed.select("key"), "key"), "open-keys")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                      & (F.col("x.label") != F.col("y.label")) & _close("x", "y"))
               .select(F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")).distinct())
-    more = stored(_similar(docs, stored(across, "pairs-2"), percent), "links-2")
-    groups = _groups(links.unionByName(more), stored, "groups-2")
+    more = stored(_similar(docs, stored(across, "other-pairs"), percent), "other-similar")
+    groups = _groups(links.unionByName(more), stored, "all-groups")
 
     members = signed.join(distinct.withColumnRenamed("doc_id", "twin").drop("signature"), ["digest", "n_shingles"], "left")
     return (members.join(groups.withColumnRenamed("doc_id", "twin"), "twin", "left")
