@@ -34,25 +34,18 @@ def regroup_by_ip_time(fields: DataFrame) -> DataFrame:
     return fields.select(F.concat_ws("@", "ip", "time").alias("key"), "url", "param", "status")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Rows equal in (log_file, line_no) are redelivered copies; keep one.
-
-    Copies are equal in every column, so a distinct over the columns is the same
-    as keeping any one row per key, and it runs as a hash aggregate that combines
-    map-side instead of a sort-based ``first``.
-    """
-    return raw.select("log_file", "line_no", "line", "shipped_at").distinct()
-
-
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """Parse distinct raw lines into typed request columns plus ``kind`` and ``reason``.
+    """Parse raw lines into typed request columns plus ``kind`` and ``reason``, without redelivered copies.
+
+    Rows equal in (log_file, line_no) are copies, equal in every column. They are removed
+    after parsing, so only the columns that a report uses are shuffled, not the raw line.
 
     ``kind`` is 'header', 'blank', 'request' or 'malformed'; ``reason`` is
     'blank', 'field_count' or 'bad_value' for lines that are not requests or
     headers.
     """
     f = w3c.request_fields(F.col("line"))
-    rows = distinct_lines(raw).withColumn("_f", f).withColumn("_n", F.size("_f"))
+    rows = raw.withColumn("_f", f).withColumn("_n", F.size("_f"))
     cols = {name: F.get(F.col("_f"), i) for i, name in enumerate(w3c.REQUEST_FIELDS)}
     typed = {
         "event_time": w3c.utc_event_time(cols["date"], cols["time"]),
@@ -74,7 +67,8 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     reason = (F.when(F.col("kind") == "blank", "blank")
               .when(F.col("kind") == "malformed",
                     F.when(F.col("_n") != len(w3c.REQUEST_FIELDS), "field_count").otherwise("bad_value")))
-    return evaluate_once(rows.withColumn("kind", kind).withColumn("reason", reason).drop("_n"))
+    parsed = evaluate_once(rows.withColumn("kind", kind).withColumn("reason", reason).drop("_n"))
+    return parsed.dropDuplicates(["log_file", "line_no"])
 
 
 REQUEST_COLUMNS = ("log_file", "line_no", "event_time", "site", "server_ip", "method", "url", "query", "port",

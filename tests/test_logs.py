@@ -59,3 +59,11 @@ def test_sessions_split_after_more_than_thirty_minutes(spark):
                                "client_ip string, url string, event_time timestamp")
     got = sorted((r.n_requests, r.n_urls) for r in logs.sessions(df).collect())
     assert got == [(2, 2), (3, 2)]
+
+
+def test_daily_status_does_not_shuffle_raw_lines(spark, small_root):
+    from termlog.plans.log_reports import status_daily
+
+    plan = status_daily(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    deduplicated = next(line for line in plan.splitlines() if "Aggregate [log_file" in line)
+    assert " line#" not in deduplicated and "first(line#" not in deduplicated
