@@ -6,11 +6,19 @@ principle, have a chunk of five values with at most one difference; so each chun
 indexed under its five versions that leave one value out, and equal keys find all such
 pairs. At a similarity of 0.75 a pair is missed about twice in 100,000. Candidates are
 confirmed on the full sets.
+
+Many edited copies of one text are near each other without being similar enough. A parity
+sketch rules such pairs out: 1024 bits, each telling whether an odd number of the set's
+shingles fall on it. Two sets differ in at least as many shingles as their sketches in
+bits, so no similar pair is lost. It tells texts of up to about a thousand words apart
+well; longer ones rely on their signatures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +34,8 @@ MOST_DIFFERENCES = CHUNKS * 2 - 1
 SIZE = CHUNKS * CHUNK_VALUES
 FACTORS = mix(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 FILTER_BITS = 1 << 23
+SKETCH_LONGS = 16
+SKETCH_PARTS = [f"p{i}" for i in range(SKETCH_LONGS)]
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -45,8 +55,17 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield block.row, np.searchsorted(rows[new], np.arange(len(counts) + 1)), shingles[new]
 
 
+def _sketches(bounds: np.ndarray, shingles: np.ndarray) -> pa.StructArray:
+    """The parity sketch of each set."""
+    bits, n = SKETCH_LONGS * 64, len(bounds) - 1
+    places = np.repeat(np.arange(n) * bits, np.diff(bounds)) + (mix(shingles) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(places, minlength=n * bits) & 1).astype(np.uint8)
+    longs = np.packbits(odd).view(np.int64).reshape(n, SKETCH_LONGS)
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(part)) for part in longs.T], SKETCH_PARTS)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, number of shingles, a digest of the set, and the signature as bytes (null for an empty set)."""
+    """doc_id, number of shingles, a digest of the set, the signature as bytes (null for an empty set), and the sketch."""
     for batch in batches:
         for row, bounds, shingles in _sets(batch["text"]):
             sizes = np.diff(bounds)
@@ -61,8 +80,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [batch["doc_id"][row:row + len(sizes)], pa.array(sizes.astype(np.int64)),
                  pa.array([d.tobytes() if n else None for d, n in zip(digest, sizes)], pa.binary()),
-                 pa.array([v.tobytes() if n else None for v, n in zip(values, sizes)], pa.binary())],
-                ["doc_id", "n_shingles", "digest", "signature"])
+                 pa.array([v.tobytes() if n else None for v, n in zip(values, sizes)], pa.binary()),
+                 _sketches(bounds, shingles)],
+                ["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +111,13 @@ def _close(a: str, b: str):
     return F.bit_count(low.bitwiseOR(high)) <= MOST_DIFFERENCES
 
 
+def _may_be_similar(a: str, b: str, percent: int):
+    """False only if the sketches prove that the sets differ in too many shingles."""
+    odd = [F.bit_count(F.col(f"{a}.sketch.{p}").bitwiseXOR(F.col(f"{b}.sketch.{p}"))) for p in SKETCH_PARTS]
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return reduce(add, odd) * (100 + percent) <= sizes * (100 - percent)
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (doc_a, doc_b) whose full sets are similar enough.
 
@@ -135,8 +162,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets are joined once. In each group of equal keys all documents
     are first compared with the best connected one; afterwards only pairs that are still in
-    different groups are compared, so thousands of copies cost thousands of comparisons
-    and not their square, and no link is lost.
+    different groups are compared, and sketches settle most of these at once, so thousands
+    of copies cost thousands of full comparisons and not their square, and no link is lost.
     """
     spark = docs.sparkSession
     work = fresh_work_dir(spark, "near-duplicates")
@@ -147,7 +174,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     signed = stored(docs.select("doc_id", "text").mapInArrow(
-        _signatures, f"doc_id {kind}, n_shingles long, digest binary, signature binary"), "signatures")
+        _signatures, f"doc_id {kind}, n_shingles long, digest binary, signature binary, "
+                     f"sketch struct<{', '.join(f'{p}: long' for p in SKETCH_PARTS)}>"), "signatures")
     distinct = signed.where("digest is not null").groupBy("digest", "n_shingles", "signature").agg(
         F.min("doc_id").alias("doc_id"))
     keys = (distinct.select("doc_id", "signature")
@@ -168,10 +196,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     labelled = (shared.join(groups, "doc_id", "left")
                 .withColumn("label", F.coalesce("label", "doc_id")))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    open_keys = stored(labelled.join(mixed.select("key"), "key"), "open-keys")
+    open_keys = stored(labelled.join(mixed.select("key"), "key")
+                       .join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"), "open-keys")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                     & (F.col("x.label") != F.col("y.label")) & _close("x", "y"))
+                     & (F.col("x.label") != F.col("y.label")) & _close("x", "y")
+                     & _may_be_similar("x", "y", percent))
               .select(F.col("x.doc_id").alias("doc_a"), F.col("y.doc_id").alias("doc_b")).distinct())
     more = stored(_similar(docs, stored(across, "pairs-2"), percent), "links-2")
     groups = _groups(links.unionByName(more), stored, "groups-2")
