@@ -1,14 +1,17 @@
 """Incremental jobs over corpus file versions arriving in ingestion batches.
 
-Arrivals are ``corpus_lines`` rows grouped into batches by ingestion time
-windows and applied in ascending order. A higher version of a file replaces
-the lower one; a lower version arriving later is ignored. State lives in a
-:class:`~termlog.sources.snapshots.SnapshotStore`, which records the last batch
-applied, so a stopped job resumes where it stopped.
+Arrivals are ``corpus_lines`` rows, applied in the order of their ingestion time and
+a window of it at a time. A higher version of a file replaces the lower one; more lines
+of the same version are added to it; a lower version arriving later is ignored. State
+lives in a :class:`~termlog.sources.snapshots.SnapshotStore`. A batch is numbered by the
+latest ingestion time it holds, so a stopped job resumes after the last row it applied,
+also in the middle of a window.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.functions.text import is_hidden_name
@@ -23,54 +26,59 @@ DAY_MICROS = 86_400_000_000
 FILE_COLUMNS = ("corpus", "file_name", "version", "ingested_at", "n_lines", "n_chars", "null_lines")
 
 
-def batch_numbers(lines: DataFrame, window_micros: int) -> DataFrame:
-    """Add ``batch``: the ingestion-time window a row arrived in."""
-    return lines.withColumn("batch", F.floor(F.unix_micros("ingested_at") / F.lit(window_micros)).cast("bigint"))
+def with_arrival(lines: DataFrame) -> DataFrame:
+    """Add ``arrived``: the ingestion time in microseconds."""
+    return lines.withColumn("arrived", F.unix_micros("ingested_at"))
 
 
-def pending_batches(lines: DataFrame, after: int | None) -> list[int]:
-    """Batch numbers present in ``lines`` and later than ``after``, ascending.
+def pending_batches(lines: DataFrame, after: int | None, window_micros: int) -> list[tuple[int, int]]:
+    """First and last ``arrived`` of each window's rows that arrived later than ``after``, ascending.
 
-    Only the distinct window numbers reach the driver, to schedule the batches.
+    Only one row per window reaches the driver, to schedule the batches.
     """
-    batches = lines.select("batch").distinct()
     if after is not None:
-        batches = batches.where(F.col("batch") > after)
-    return sorted(r["batch"] for r in batches.collect())
+        lines = lines.where(F.col("arrived") > after)
+    windows = lines.groupBy(F.floor(F.col("arrived") / F.lit(window_micros)).alias("window")).agg(
+        F.min("arrived").alias("first"), F.max("arrived").alias("last"))
+    return sorted((r["first"], r["last"]) for r in windows.collect())
 
 
-def version_stats(lines: DataFrame) -> DataFrame:
-    """Per (corpus, file_name, version): latest ingestion time, lines, characters, null lines."""
-    return lines.groupBy("corpus", "file_name", "version").agg(
-        F.max("ingested_at").alias("ingested_at"),
+def arrival_stats(lines: DataFrame) -> DataFrame:
+    """Per (corpus, file_name, version, ingested_at): lines, characters, null lines."""
+    return lines.groupBy("corpus", "file_name", "version", "ingested_at").agg(
         F.count("*").alias("n_lines"),
         F.sum(F.coalesce(F.length("line"), F.lit(0))).cast("bigint").alias("n_chars"),
         F.count(F.when(F.col("line").isNull(), 1)).alias("null_lines"))
 
 
-def merge_current_files(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Upsert version statistics into the current-files table: the highest version wins.
+def merge_arrivals(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Add arrivals to those of the current versions: each file keeps the arrivals of its highest version.
 
-    The winner per file is the greatest (version, ingested_at, ...) struct, so the
-    result does not depend on the order or grouping of the batches, and merging
-    the same rows again changes nothing.
+    An arrival merged twice is kept once, so neither the order nor the grouping of the
+    batches changes the result.
     """
-    rows = arriving if current is None else current.select(*FILE_COLUMNS).unionByName(arriving.select(*FILE_COLUMNS))
-    best = rows.groupBy("corpus", "file_name").agg(
-        F.max(F.struct("version", "ingested_at", "n_lines", "n_chars", "null_lines")).alias("_best"))
-    return best.select("corpus", "file_name", *[F.col(f"_best.{c}").alias(c) for c in FILE_COLUMNS[2:]])
+    rows = arriving if current is None else current.unionByName(arriving).distinct()
+    highest = rows.groupBy("corpus", "file_name").agg(F.max("version").alias("version"))
+    return rows.join(highest, ["corpus", "file_name", "version"], "left_semi").select(*FILE_COLUMNS)
+
+
+def current_files(arrivals: DataFrame) -> DataFrame:
+    """One row per file from the arrivals of its current version."""
+    return arrivals.groupBy("corpus", "file_name", "version").agg(
+        F.max("ingested_at").alias("ingested_at"),
+        *[F.sum(c).cast("bigint").alias(c) for c in FILE_COLUMNS[4:]])
 
 
 def apply_snapshot_batches(spark: SparkSession, lines: DataFrame, state_dir: str,
                            window_micros: int = 7 * DAY_MICROS) -> DataFrame:
     """Bring the current-files table in ``state_dir`` up to date with ``lines``; return it."""
     store = SnapshotStore(spark, state_dir)
-    staged = batch_numbers(lines, window_micros)
-    for batch in pending_batches(staged, store.last_batch()):
-        arriving = version_stats(staged.where(F.col("batch") == batch))
-        merged = merge_current_files(store.read("files"), arriving)
-        store.commit(batch, {"files": merged})
-    return store.read("files").select(*FILE_COLUMNS)
+    staged = with_arrival(lines)
+    for first, last in pending_batches(staged, store.last_batch(), window_micros):
+        arriving = arrival_stats(staged.where(F.col("arrived").between(first, last)))
+        store.commit(last, {"arrivals": merge_arrivals(store.read("arrivals"), arriving)})
+    arrivals = store.read("arrivals")
+    return current_files(arrival_stats(lines) if arrivals is None else arrivals)
 
 
 def corpus_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -113,8 +121,8 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
     """Keep a stored TF-IDF table current as file versions arrive; return the scores.
 
     State per batch: the current version of each document, the corpus sizes, and
-    per corpus its term counts and scores. Only documents replaced or added by
-    the batch are tokenized. Only corpora the batch changes get new counts and
+    per corpus its term counts and scores. Only lines that arrive in the batch are
+    tokenized. Only corpora the batch changes get new counts and
     scores, computed from the stored counts so every row whose df or n_docs
     changed is updated; the rows of all other corpora stay in the snapshot that
     wrote them and the new manifest points there, so a batch costs the size of
@@ -122,27 +130,34 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
     """
     store = SnapshotStore(spark, state_dir)
     visible = lines.where(~is_hidden_name(F.col("file_name")))
-    staged = batch_numbers(visible, window_micros)
+    staged = with_arrival(visible)
     listed = (entries.where((F.col("kind") == "file") & ~is_hidden_name(F.col("name")))
               .select("corpus", F.col("name").alias("doc_id")).distinct())
     folders = entries.select("corpus").unionByName(lines.select("corpus")).distinct()
-    for batch in pending_batches(staged, store.last_batch()):
-        arriving = staged.where(F.col("batch") == batch)
+    for begin, batch in pending_batches(staged, store.last_batch(), window_micros):
+        arriving = staged.where(F.col("arrived").between(begin, batch))
         newest = arriving.groupBy("corpus", "file_name").agg(F.max("version").alias("version"))
         docs = store.read("docs")
         if docs is None:
-            changed = newest
+            changed = newest.withColumn("_replaces", F.lit(True))
             kept_docs = None
         else:
             changed = (newest.join(docs.withColumnRenamed("doc_id", "file_name")
                                    .withColumnRenamed("version", "_stored"), ["corpus", "file_name"], "left")
-                       .where(F.col("_stored").isNull() | (F.col("version") > F.col("_stored")))
-                       .select("corpus", "file_name", "version"))
+                       .where(F.col("_stored").isNull() | (F.col("version") >= F.col("_stored")))
+                       .select("corpus", "file_name", "version",
+                               (F.col("_stored").isNull() | (F.col("version") > F.col("_stored"))).alias("_replaces")))
             kept_docs = docs.join(changed.withColumnRenamed("file_name", "doc_id"), ["corpus", "doc_id"], "left_anti")
-        # The corpora this batch changes; one row per corpus reaches the driver.
-        touched = sorted(r["corpus"] for r in changed.select("corpus").distinct().collect())
         changed_docs = changed.select("corpus", F.col("file_name").alias("doc_id"), "version")
         new_docs = changed_docs if kept_docs is None else kept_docs.unionByName(changed_docs)
+        names = listed.unionByName(new_docs.select("corpus", "doc_id")).distinct()
+        sizes = (folders.join(names.groupBy("corpus").agg(F.count("*").alias("n_docs")), "corpus", "left")
+                 .select("corpus", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")))
+        # The corpora with new lines or a new size; one row per corpus reaches the driver.
+        old_sizes = store.read("sizes")
+        resized = [] if old_sizes is None else [sizes.exceptAll(old_sizes).select("corpus")]
+        touched = sorted(r["corpus"] for r in reduce(
+            DataFrame.unionByName, resized, changed.select("corpus")).distinct().collect())
         fresh_lines = arriving.join(changed, ["corpus", "file_name", "version"], "left_semi")
         fresh_tf = tfidf.term_frequency(tfidf.tokenize(
             fresh_lines.select("corpus", F.col("file_name").alias("doc_id"), F.col("line").alias("text"))))
@@ -150,12 +165,11 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
         if old_tf is None:
             new_tf = fresh_tf
         else:
+            replaced = changed.where("_replaces").select("corpus", F.col("file_name").alias("doc_id"))
             new_tf = (old_tf.where(F.col("corpus").isin(touched))
-                      .join(changed_docs.select("corpus", "doc_id"), ["corpus", "doc_id"], "left_anti")
-                      .unionByName(fresh_tf.select(*old_tf.columns)))
-        names = listed.unionByName(new_docs.select("corpus", "doc_id")).distinct()
-        sizes = (folders.join(names.groupBy("corpus").agg(F.count("*").alias("n_docs")), "corpus", "left")
-                 .select("corpus", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")))
+                      .join(replaced, ["corpus", "doc_id"], "left_anti")
+                      .unionByName(fresh_tf.select(*old_tf.columns))
+                      .groupBy("corpus", "term", "doc_id").agg(F.sum("tf").alias("tf")))
         old_manifest = store.read("manifest")
         # The new state is written before it is scored, so scoring reads stored counts.
         folder = store.new_folder(batch)

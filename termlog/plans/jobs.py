@@ -31,6 +31,7 @@ from termlog.sources.text_sink import read_text_lines, write_ordered_text, write
 
 TAB = "\t"
 STAGE_FOLDERS = ("1-word-freq", "2-word-counts", "3-tf-idf")
+REJECTED_DF = "_rejected_df"
 
 
 def _has_whitespace(col):
@@ -39,18 +40,21 @@ def _has_whitespace(col):
 
 # ---------------------------------------------------------------- stage one
 
-def term_frequencies_for_storage(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Term frequencies of accepted documents and the list of rejected documents.
+def term_frequencies_for_storage(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Term frequencies of accepted documents, the rejected documents, and how many of these hold each term.
 
     A document whose id holds white space cannot be stored in the space-separated
-    layout, so it is rejected and listed; it gives no rows.
+    layout, so it is rejected and listed; it gives no rows, but still counts in the
+    document frequency of its terms.
     """
     lines = read_table(spark, input_dir, "corpus_lines")
     docs = spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
     bad_id = _has_whitespace(F.col("doc_id"))
     rejected = docs.where(bad_id).select("corpus", "doc_id").distinct()
     tf = tfidf_ops.term_frequency(tfidf_ops.tokenize(docs.where(~bad_id)))
-    return tf, rejected
+    rejected_df = tfidf_ops.tokenize(docs.where(bad_id)).groupBy("corpus", "term").agg(
+        F.count_distinct("doc_id").alias("rejected_df"))
+    return tf, rejected, rejected_df
 
 
 def store_term_frequencies(tf: DataFrame, path: str) -> None:
@@ -59,11 +63,17 @@ def store_term_frequencies(tf: DataFrame, path: str) -> None:
                        [F.concat_ws(" ", "term", "doc_id")], partition_col="corpus")
 
 
-def load_stage_rows(spark: SparkSession, path: str, stage: str, group_col: str = "corpus") -> DataFrame:
-    """Stored text of one stage folder in the row shape of ``stage_lines``, grouped by ``group_col``."""
-    text = read_text_lines(spark, path, partition_col=group_col)
-    return text.select(F.col(group_col).alias("store"), F.lit(stage).alias("stage"),
-                       F.col(group_col).alias("corpus"), "part_file", F.col("line_id").alias("line_no"), "line")
+def read_own_counts(spark: SparkSession, path: str, numbers: tuple[str, ...], group_col: str = "corpus") -> DataFrame:
+    """(group_col, term, doc_id, *numbers) from a stage folder that a job of this module wrote.
+
+    Such lines are well-formed, with counts of any size; one that is not was damaged, and fails the job.
+    """
+    fields = F.split("line", "[ \t]")
+    whole = F.when(F.size(fields) == 2 + len(numbers), fields).otherwise(
+        F.raise_error(F.concat(F.lit(f"damaged line in {path}: "), F.col("line"))).cast("array<string>"))
+    return (read_text_lines(spark, path, partition_col=group_col).withColumn("_f", whole)
+            .select(group_col, F.col("_f")[0].alias("term"), F.col("_f")[1].alias("doc_id"),
+                    *[F.col("_f")[i].cast("bigint").alias(n) for i, n in enumerate(numbers, 2)]))
 
 
 def term_frequency_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -71,11 +81,8 @@ def term_frequency_job(spark: SparkSession, input_dir: str, output_dir: str) ->
 
     Returns (corpus, term, doc_id, tf) read back from the stored text.
     """
-    tf, rejected = term_frequencies_for_storage(spark, input_dir)
-    store_term_frequencies(tf, output_dir)
-    write_side_table(rejected, f"{output_dir}/_rejected")
-    rows = stage_store.classify_numbered(load_stage_rows(spark, output_dir, "freq"), "freq")
-    return rows.select("corpus", "term", "doc_id", "tf")
+    run_stage_one(spark, input_dir, output_dir)
+    return read_own_counts(spark, output_dir, ("tf",))
 
 
 # ---------------------------------------------------------------- stage two
@@ -100,8 +107,7 @@ def postings_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     store_postings(posts, output_dir, "store")
     write_side_table(c.where(F.col("reason").isNotNull()).select(*stage_store.QUARANTINE_COLUMNS),
                      f"{output_dir}/_quarantine")
-    back = stage_store.classify_numbered(load_stage_rows(spark, output_dir, "counts", "store"), "counts")
-    return back.select("store", "term", "doc_id", "tf", "df")
+    return read_own_counts(spark, output_dir, ("tf", "df"), "store")
 
 
 # ---------------------------------------------------------------- stage three
@@ -144,20 +150,22 @@ def stage_paths(output_dir: str) -> list[str]:
 
 
 def run_stage_one(spark: SparkSession, input_dir: str, path: str) -> None:
-    tf, rejected = term_frequencies_for_storage(spark, input_dir)
+    """Store the term frequencies, the rejected documents and, last, the document frequencies these add."""
+    tf, rejected, rejected_df = term_frequencies_for_storage(spark, input_dir)
     store_term_frequencies(tf, path)
     write_side_table(rejected, f"{path}/_rejected")
+    write_side_table(rejected_df, f"{path}/{REJECTED_DF}")
 
 
 def run_stage_two(spark: SparkSession, stage_one: str, path: str) -> None:
-    c = stage_store.classify_numbered(load_stage_rows(spark, stage_one, "freq"), "freq")
-    tf = c.where(F.col("reason").isNull()).select(F.col("store").alias("corpus"), "term", "doc_id", "tf")
-    store_postings(tfidf_ops.postings(tf), path, "corpus")
+    posts = tfidf_ops.postings(read_own_counts(spark, stage_one, ("tf",)))
+    rejected_df = spark.read.parquet(f"{stage_one}/{REJECTED_DF}")
+    df = F.col("df") + F.coalesce("rejected_df", F.lit(0))
+    store_postings(posts.join(rejected_df, ["corpus", "term"], "left").withColumn("df", df), path, "corpus")
 
 
 def run_stage_three(spark: SparkSession, input_dir: str, stage_two: str, path: str) -> None:
-    c = stage_store.classify_numbered(load_stage_rows(spark, stage_two, "counts"), "counts")
-    posts = c.where(F.col("reason").isNull()).select(F.col("store").alias("corpus"), "term", "doc_id", "tf", "df")
+    posts = read_own_counts(spark, stage_two, ("tf", "df"))
     sizes = corpus_ops.corpus_size(read_table(spark, input_dir, "corpus_entries"),
                                    read_table(spark, input_dir, "corpus_lines"))
     scores = tfidf_ops.score(posts, sizes).withColumn("key", F.concat_ws("@", "term", "doc_id"))
@@ -174,8 +182,8 @@ def read_stored_scores(spark: SparkSession, path: str) -> DataFrame:
 def tfidf_staged_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Run the three stages per corpus folder, storing each, and return the '@'-keyed scores.
 
-    The corpus size counts every document, rejected ones included, as in the
-    single-plan job, so each score equals the corresponding single-plan score.
+    Corpus sizes and document frequencies count every document, rejected ones
+    included, so each score equals the corresponding single-plan score.
     """
     one, two, three = stage_paths(output_dir)
     run_stage_one(spark, input_dir, one)
@@ -185,9 +193,10 @@ def tfidf_staged_job(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 
 
 def completed_attempt(spark: SparkSession, output_dir: str, name: str) -> str | None:
-    """The first attempt folder of stage ``name`` holding its ``_SUCCESS`` marker."""
+    """The first attempt folder of ``name`` holding the ``_SUCCESS`` marker of what is written there last."""
+    marker = f"{REJECTED_DF}/_SUCCESS" if name == STAGE_FOLDERS[0] else "_SUCCESS"
     for folder in _attempt_folders(spark, output_dir, name):
-        if fs.exists(spark, f"{output_dir}/{folder}/_SUCCESS"):
+        if fs.exists(spark, f"{output_dir}/{folder}/{marker}"):
             return f"{output_dir}/{folder}"
     return None
 
@@ -272,18 +281,21 @@ def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str)
     """Parse raw log lines into the typed request table, partitioned by UTC event date.
 
     Redelivered copies are dropped, malformed lines go to ``_quarantine`` with their
-    reason. When the table already exists complete, it is returned as it is, so a
-    rerun on the same input gives the same table.
+    reason. Each of the two tables that is already complete is kept as it is; one that
+    a stopped run left without its marker is written again into a ``.retry-<k>`` folder.
+    So a rerun on the same input completes both and gives the same rows.
     """
-    table = f"{output_dir}/requests"
-    if not fs.exists(spark, f"{table}/_SUCCESS"):
-        raw = read_table(spark, input_dir, "access_log")
+    raw = read_table(spark, input_dir, "access_log")
+    if completed_attempt(spark, output_dir, "_quarantine") is None:
+        write_side_table(log_ops.malformed(raw), _next_attempt(spark, output_dir, "_quarantine"))
+    table = completed_attempt(spark, output_dir, "requests")
+    if table is None:
+        table = _next_attempt(spark, output_dir, "requests")
         reqs = log_ops.with_day(log_ops.requests(raw)).withColumnRenamed("day", "event_date")
         # Range partitioning by date gives each task a contiguous slice, so each writes
         # files for one or two dates instead of one small file per date per task.
         (reqs.repartitionByRange("event_date", "log_file", "line_no")
          .write.mode("errorifexists").partitionBy("event_date").parquet(table))
-        write_side_table(log_ops.malformed(raw), f"{output_dir}/_quarantine")
     return spark.read.parquet(table).select(*log_ops.REQUEST_COLUMNS)
 
 

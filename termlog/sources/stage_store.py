@@ -70,7 +70,8 @@ def classify_numbered(rows: DataFrame, stage: str) -> DataFrame:
     'empty', 'too_few_fields', 'bad_integer' or 'repeated_pair'. A (store, term,
     doc_id) given on several lines, among lines that have enough fields, makes all
     of them 'repeated_pair'. The repeat count is a window over (store, term,
-    doc_id), which hashes on the pair, so one frequent term is not one task.
+    doc_id), which hashes on the pair, so one frequent term is not one task; lines
+    with too few fields have no pair and are spread by their line number.
     """
     need = FIELDS_NEEDED[stage]
     fields = split_fields(F.col("line"))
@@ -84,7 +85,7 @@ def classify_numbered(rows: DataFrame, stage: str) -> DataFrame:
     if need == 4:
         parsed = parsed.withColumn("df", F.when(enough, strict_int(F.get(F.col("_f"), 3)).cast("bigint")))
         numbers_ok = numbers_ok & F.col("df").isNotNull()
-    pair = Window.partitionBy("store", "term", "doc_id")
+    pair = Window.partitionBy("store", "term", "doc_id", F.when(~enough, F.col("line_no")))
     parsed = parsed.withColumn("_repeats", F.count(F.when(enough, 1)).over(pair))
     reason = (F.when(F.col("line").isNull() | is_blank(F.col("line")), "empty")
               .when(~enough, "too_few_fields")

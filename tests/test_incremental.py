@@ -24,14 +24,11 @@ def test_resumed_run_equals_full_recomputation(spark):
     lines = read_table(spark, root, "corpus_lines")
     entries = read_table(spark, root, "corpus_entries")
     window = 7 * incremental.DAY_MICROS
-    batches = incremental.pending_batches(incremental.batch_numbers(lines, window), None)
-    assert len(batches) >= 2
+    arrivals = sorted(r.ingested_at for r in lines.select("ingested_at").distinct().collect())
     state = fresh_work_dir(spark, "tfidf-incremental-test")
-    # Stop after the first half of the batches, then resume on the whole input.
-    first = lines.where(F.floor(F.unix_micros("ingested_at") / F.lit(window)) <= batches[len(batches) // 2 - 1])
+    # Stop inside a window of ingestion time, then resume on the whole input.
+    first = lines.where(F.col("ingested_at") <= F.lit(arrivals[len(arrivals) // 2]))
     incremental.apply_tfidf_batches(spark, first, entries, state, window)
-    applied = SnapshotStore(spark, state).last_batch()
-    assert applied == batches[len(batches) // 2 - 1]
     got = incremental.apply_tfidf_batches(spark, lines, entries, state, window)
     assert _same(got, corpus_reports.tfidf_by_corpus(spark, root))
     store = SnapshotStore(spark, state)
@@ -41,3 +38,22 @@ def test_resumed_run_equals_full_recomputation(spark):
     assert _same(again, got)
     manifest = store.read("manifest").collect()
     assert len({r.corpus for r in manifest}) == len(manifest)
+
+
+def test_version_that_arrives_in_two_batches(spark):
+    """Made-up arrivals: a version's second line comes a minute later, then a lower version."""
+    rows = spark.createDataFrame(
+        [("c", "f", 2, "2024-01-01 00:00:00", "apple"), ("c", "f", 2, "2024-01-01 00:01:00", "apple fig"),
+         ("c", "f", 1, "2024-01-01 00:02:00", "old"), ("c", "g", 1, "2024-01-01 00:00:00", "plum")],
+        "corpus string, file_name string, version int, at string, line string").select(
+        "*", F.col("at").cast("timestamp").alias("ingested_at")).drop("at")
+    entries = spark.createDataFrame([("c", "f", "file")], "corpus string, name string, kind string")
+    files, scores = fresh_work_dir(spark, "files-test"), fresh_work_dir(spark, "scores-test")
+    for until in ("2024-01-01 00:00:00", "2024-01-01 00:01:00", "2024-01-01 00:02:00"):
+        seen = rows.where(F.col("ingested_at") <= F.lit(until).cast("timestamp"))
+        table = incremental.apply_snapshot_batches(spark, seen, files)
+        tfidf = incremental.apply_tfidf_batches(spark, seen, entries, scores)
+    assert sorted((r.file_name, r.version, r.n_lines, r.n_chars) for r in table.collect()) == [
+        ("f", 2, 2, 14), ("g", 1, 1, 4)]
+    assert sorted((r.term, r.doc_id, r.tf, r.n_docs) for r in tfidf.collect()) == [
+        ("apple", "f", 2, 2), ("fig", "f", 1, 2), ("plum", "g", 1, 2)]

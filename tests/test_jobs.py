@@ -1,6 +1,7 @@
 """Stored text jobs: order of the stored lines, markers, refusal to overwrite, restart."""
 
 import glob
+import math
 import os
 import tempfile
 
@@ -53,19 +54,39 @@ def test_scores_sort_at_before_letters(spark):
     assert [line.split("\t")[0] for line in lines] == ["a1@d", "a@d", "a_@d", "ab@d"]
 
 
-def test_staged_equals_single_plan_over_accepted_documents(spark, small_root):
-    """Stage two sees only stored documents, so df counts accepted ones; n_docs counts all."""
-    from termlog.operators import tfidf
-
+def test_staged_equals_single_plan(spark, small_root):
+    """Rejected documents give no rows, but count in df and n_docs."""
     staged = jobs.tfidf_staged_job(spark, small_root, _out("staged"))
-    docs = corpus_reports.current_documents(spark, small_root).where(~F.col("doc_id").rlike("\\s"))
-    single = tfidf.score(tfidf.postings(tfidf.term_frequency(tfidf.tokenize(docs))),
-                         corpus_reports.corpus_sizes(spark, small_root))
+    single = corpus_reports.tfidf_by_corpus(spark, small_root).where(~F.col("doc_id").rlike("[\\s\\p{Z}]"))
     expected = {(r.corpus, f"{r.term}@{r.doc_id}"): r.tfidf for r in single.collect()}
     got = {(r.corpus, r.key): r.tfidf for r in staged.collect()}
     assert got == expected
 
 
+def test_rejected_documents_count_in_df(spark):
+    """Made-up corpus: the id of the second document holds a space, so it cannot be stored."""
+    root = tempfile.mkdtemp(prefix="termlog-test-")
+    names = ["a.txt", "b c.txt", "d.txt", "e.txt"]
+    lines = [("c", n, 1, 0, t) for n, t in zip(names, ["apple pear", "apple", "plum", "plum fig"])]
+    spark.createDataFrame(lines, "corpus string, file_name string, version int, byte_offset long, line string") \
+        .write.parquet(f"{root}/corpus_lines.parquet")
+    spark.createDataFrame([("c", n, "file") for n in names], "corpus string, name string, kind string") \
+        .write.parquet(f"{root}/corpus_entries.parquet")
+    got = {r.key: r.tfidf for r in jobs.tfidf_staged_job(spark, root, _out("staged")).collect()}
+    ln = math.log
+    assert got == pytest.approx({"apple@a.txt": ln(2), "pear@a.txt": ln(4), "plum@d.txt": ln(2), "plum@e.txt": ln(2),
+                                 "fig@e.txt": ln(4)})
+
+
+def test_own_counts_may_exceed_32_bits_and_damage_is_an_error(spark):
+    out = _out("freq")
+    jobs.store_term_frequencies(spark.createDataFrame([("c", "a", "d", 1 << 40)],
+                                                      "corpus string, term string, doc_id string, tf long"), out)
+    assert jobs.read_own_counts(spark, out, ("tf",)).first().tf == 1 << 40
+    with pytest.raises(Exception, match="damaged line"):
+        jobs.read_own_counts(spark, out, ("tf", "df")).collect()
+
+
 def test_resume_reuses_done_stages_and_skips_unmarked_ones(spark, small_root):
     out = _out("resume")
     one, two, three = jobs.stage_paths(out)
@@ -96,3 +117,14 @@ def test_access_log_ingest_rerun_gives_same_table(spark, small_root):
     second = sorted(tuple(r) for r in jobs.access_log_ingest_job(spark, small_root, out).collect())
     assert first == second
     assert glob.glob(os.path.join(out, "requests", "event_date=*"))
+
+
+def test_access_log_ingest_completes_after_a_stop(spark, small_root):
+    """A table without its marker is written again, and the one that is complete is kept."""
+    out, full = _out("ingest"), _out("full")
+    os.makedirs(os.path.join(out, "requests", "event_date=2020-01-01"))
+    got = jobs.access_log_ingest_job(spark, small_root, out)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.access_log_ingest_job(
+        spark, small_root, full).collect()))
+    assert os.path.exists(os.path.join(out, "_quarantine", "_SUCCESS"))
+    assert os.path.exists(os.path.join(out, "requests.retry-1", "_SUCCESS"))
