@@ -109,6 +109,23 @@ def test_repeats_match_brute_force(docs, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_near_duplicate_families_match_brute_force(spark):
+    """Made-up copies of one text, each with some words changed: many lie close to the limit on either side."""
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{n}-{i}" if rng.random() < 0.03 else w for i, w in enumerate(base)) for n in range(60)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()}
+    assert 1 < len(set(group)) < len(texts) and got == dict(enumerate(group))
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs).collect()}
     assert {k: c for k, (_, c) in got.items() if k != c} == {1: 0, 2: 0, 7: 6}
