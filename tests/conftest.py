@@ -23,7 +23,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests set their own checkpoint folder only when the environment gives none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="termlog-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termlog-ckpt-"))
     yield session
 
 
