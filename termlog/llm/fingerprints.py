@@ -1,10 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text's terms are its pairs of neighbouring words, weighted by how often they occur.
-A hash deals the terms into bins; in each bin every term draws, from gamma and uniform
-numbers that its own hash fixes, a value that depends on its weight, and the lowest
-value stays. Two texts keep the same value in a bin with a probability equal to the
-generalised Jaccard similarity of their weighted terms, sum(min) / sum(max).
+Each occurrence of a term, numbered within the text, has a hash of its own, which deals it
+into a bin; the lowest hash of each bin stays. A frequent term is thus spread over all bins
+by its weight. Two texts share as many occurrences of a term as the text with fewer has, so
+they keep the same hash in a bin with a probability equal to the generalised Jaccard
+similarity of their weighted terms, sum(min) / sum(max).
 """
 
 from __future__ import annotations
@@ -14,25 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from termlog.llm.quality import words
 from termlog.operators.barrier import evaluate_once
 
-BINS = 64
-BIN_SHIFT = 51
-
-
-def _uniforms(term: Column, seed: int) -> tuple[Column, Column]:
-    """Two numbers in (0, 1) that depend on the term only."""
-    h = F.xxhash64(term, F.lit(seed))
-    return ((F.shiftrightunsigned(h, 32) + 0.5) / 2.0**32, (h.bitwiseAND(0xFFFFFFFF) + 0.5) / 2.0**32)
-
-
-def _sample(term: Column, weight: Column) -> Column:
-    """The term's bin (high bits) and the logarithm of its sample (low bits), as one sortable long."""
-    a, b = _uniforms(term, 1)
-    c, d = _uniforms(term, 2)
-    beta, _ = _uniforms(term, 3)
-    r, log_c = -F.log(a * b), F.log(-F.log(c * d))  # gamma(2, 1) draws: r, and c in logarithm
-    step = F.floor(F.log(weight) / r + beta)
-    log_sample = log_c - r * (step - beta + 1)
-    return F.pmod(term, F.lit(BINS)) * (1 << BIN_SHIFT) + ((log_sample + 512) * 2.0**40).cast("long")
+BIN_SHIFT = 58  # the six high bits of a hash are its bin
 
 
 def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -49,8 +32,8 @@ def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         "_words", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))))
     first = F.transform("_terms", lambda t, i: F.when((i == 0) | (F.get("_terms", i - 1) != t), i))
     runs = terms.withColumn("_runs", F.array_compact(first))
-    samples = runs.withColumn("_samples", F.sort_array(F.transform("_runs", lambda at, i: _sample(
-        F.get("_terms", at), F.coalesce(F.get("_runs", i + 1), n) - at))))
+    samples = runs.withColumn("_samples", F.sort_array(F.flatten(F.transform("_runs", lambda at, i: F.transform(
+        F.slice("_terms", at + 1, F.coalesce(F.get("_runs", i + 1), n) - at), lambda t, nth: F.xxhash64(t, nth))))))
     lowest = F.transform("_samples", lambda s, i: F.when(
         (i == 0) | (F.shiftright(F.get("_samples", i - 1), BIN_SHIFT) != F.shiftright(s, BIN_SHIFT)), s))
     return evaluate_once(samples.select(*kept, F.array_compact(lowest).alias(name)))

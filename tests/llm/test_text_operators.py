@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +96,25 @@ def test_fingerprints_estimate_similarity(spark, texts, docs):
     assert near[2] == pytest.approx(0.92, abs=0.12)
 
 
+def test_fingerprints_weigh_repeated_lines(spark):
+    """Made-up pairs of texts that share a line many times and differ in all other words."""
+    def weights(text):
+        words = text.split()
+        return Counter(zip(words, [*words[1:], None]))
+
+    rows, exact = [], []
+    for i in range(40):
+        line = (sentence(i, 10) + "\n") * 200
+        a, b = line + sentence(100 + i, 200), line[:len(line) // (1 + i % 2)] + sentence(200 + i, 200)
+        rows.append((a, b))
+        exact.append((weights(a) & weights(b)).total() / (weights(a) | weights(b)).total())
+    both = spark.createDataFrame(rows, "a string, b string")
+    both = fingerprints.add_fingerprint(fingerprints.add_fingerprint(both, "a", "x"), "b", "y")
+    got = [r.near for r in both.select(fingerprints.likeness(F.col("x"), F.col("y")).alias("near")).collect()]
+    for half in (0, 1):
+        assert np.mean(got[half::2]) == pytest.approx(np.mean(exact[half::2]), abs=0.05)
+
+
 def test_repeats_match_brute_force(docs, texts):
     seen, want = {}, {}
     for k, text in sorted(texts.items()):
