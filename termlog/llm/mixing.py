@@ -49,8 +49,10 @@ def balance(docs: DataFrame, targets: DataFrame, most_copies: int = 3) -> DataFr
     """Add ``rate`` and ``copies`` to ``docs`` (doc_id, source, size, and the rate to start from in ``base``).
 
     ``targets`` has a row (source, target) for each source; a null source is one of them.
-    Rates are rounded to whole copies within blocks of a source, long documents first, so
-    that each block's words stay within about its shortest document of what they should be.
+    Rates are rounded to whole copies, long documents first, while the words still missing are
+    carried on from document to document. A source's documents of about one length are split
+    into blocks once they are many. All others are rounded together before, and what they miss
+    is shared out over the source's blocks, so a few long documents count in full.
     No document has more than ``most_copies`` copies. The same input gives the same copies.
     """
     spark = docs.sparkSession
@@ -77,24 +79,37 @@ def balance(docs: DataFrame, targets: DataFrame, most_copies: int = 3) -> DataFr
         if tilts.where(F.col("gap") > CLOSE_ENOUGH).isEmpty():
             break
 
-    n_blocks = max(1, docs.count() // BLOCK_ROWS)
-    rated = (by_source(docs, tilts.select("source", "tilt"), "left")
-             .withColumn("rate", F.least(F.lit(float(most_copies)), F.col("base") * F.exp(F.coalesce("tilt", F.lit(0.0)))))
-             .drop("tilt").withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))))
+    lengths = docs.withColumn("_length", F.floor(F.log2(F.col("size") + 1)).cast("int"))
+    blocks = lengths.groupBy("source", "_length").agg(F.floor(F.count("*") / BLOCK_ROWS).alias("_blocks"))
+    blocks = stored(blocks.where("_blocks > 0"), "blocks").withColumnRenamed("_length", "_of")
+    rated = by_source(lengths, tilts.select("source", "tilt"), "left").withColumn(
+        "rate", F.least(F.lit(float(most_copies)), F.col("base") * F.exp(F.coalesce("tilt", F.lit(0.0))))).drop("tilt")
+    places = blocks.withColumnRenamed("source", "_source")
+    rated = rated.join(F.broadcast(places), rated["source"].eqNullSafe(places["_source"])
+                       & (rated["_length"] == places["_of"]), "left").drop("_source", "_of")
 
     def round_rates(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id"], ascending=False)
-        copies, wanted, taken = [], 0.0, 0
+        # Blocks start at different fractions of a document, so that their rounding errors cancel out.
+        wanted, taken, copies = rows["_carried"].iloc[0] + rows["_start"].iloc[0] * rows["size"].iloc[-1], 0, []
         for size, rate in zip(rows["size"], rows["rate"]):
             wanted += size * rate
             low = int(rate + 1e-6)
             high = min(low + (rate - low > 1e-6), most_copies)
             copies.append(high if size and wanted - taken - low * size > size / 2 else low)
             taken += copies[-1] * size
-        return rows.assign(copies=copies).drop(columns="_block")
-
-    schema = StructType([*rated.drop("_block").schema]).add("copies", "integer")
-    return rated.groupBy("source", "_block").applyInPandas(round_rates, schema)
+        return rows.assign(copies=copies)[schema.names]
+
+    schema = StructType([*docs.schema]).add("rate", "double").add("copies", "integer")
+    few = stored(rated.where("_blocks is null").withColumns({"_carried": F.lit(0.0), "_start": F.lit(0.0)})
+                 .groupBy("source").applyInPandas(round_rates, schema), "few")
+    missed = few.groupBy("source").agg(F.sum(F.col("size") * (F.col("rate") - F.col("copies"))).alias("missed"))
+    carried = by_source(blocks.groupBy("source").agg(F.sum("_blocks").alias("n")), missed, "left").select(
+        "source", F.coalesce(F.round(F.col("missed")) / F.col("n"), F.lit(0.0)).alias("_carried"))
+    many = rated.where("_blocks is not null").withColumn("_block", F.pmod(F.xxhash64("doc_id"), "_blocks"))
+    start = F.pmod(F.xxhash64("source", "_length", "_block"), F.lit(1 << 20)) / (1 << 20) - 0.5
+    return few.unionByName(by_source(many, F.broadcast(carried)).withColumn("_start", start)
+                           .groupBy("source", "_length", "_block").applyInPandas(round_rates, schema))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:

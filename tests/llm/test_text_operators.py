@@ -189,6 +189,28 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rate", [0.17, 0.4, 0.6])
+def test_few_long_documents_meet_their_target_among_many_short_ones(spark, rate):
+    size = F.when(F.col("id") % 400 == 0, 50_000).when(F.col("id") == 1, 3_000_000).otherwise(20 + F.col("id") % 9)
+    source = F.when(F.col("id") % 400 == 0, "books").otherwise("notes")
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), source.alias("source"),
+                                       size.cast("long").alias("size"), F.lit(1.0).alias("base"))
+    sizes = {r.source: r.n for r in docs.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    targets = spark.createDataFrame([(k, n * rate) for k, n in sizes.items()], "source string, target double")
+    copies = mixing.balance(docs, targets)
+    taken = copies.groupBy("source").agg(F.count("*").alias("docs"), F.sum(F.col("size") * F.col("copies")).alias("n"))
+    got = {r.source: (r.docs, r.n / sizes[r.source]) for r in taken.collect()}
+    assert got == {"books": (500, pytest.approx(rate, rel=0.01)), "notes": (199_500, pytest.approx(rate, rel=0.01))}
+
+
+def test_small_rates_take_some_documents_of_a_large_source(spark):
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"),
+                                       (F.col("id") % 50 + 70).alias("size"), F.lit(1.0).alias("base"))
+    target = docs.agg(F.sum("size")).first()[0] * 1e-4
+    copies = mixing.balance(docs, spark.createDataFrame([("a", target)], "source string, target double"))
+    assert copies.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] == pytest.approx(target, rel=0.4)
+
+
 def test_token_files_are_cut_at_end_ids(spark):
     tokens = [[5, 300, 49000], [], [0xFFFE, 7], list(range(20, 60))]
     rows = spark.createDataFrame([(bytearray(np.array(t, "<u2").tobytes()),) for t in tokens], "ids binary").coalesce(1)
