@@ -28,6 +28,25 @@ def write_token_files(tokens: DataFrame, folder: str, end_id: int) -> None:
         lineSep=end, encoding="ISO-8859-1").text(folder)
 
 
+def write_keyed_token_files(tokens: DataFrame, folder: str, end_id: int) -> tuple[str, DataFrame]:
+    """Write token files as above from ``ids``, and beside each a file that tells which ``key`` each place has.
+
+    A task writes both files from the same rows and under the same name, so they fit together
+    however the input is split and whichever tasks are repeated. Returns the folder of the
+    token files and the places: file, place and key.
+    """
+    end = end_id.to_bytes(WIDTH, "little").decode("latin-1")
+    placed = tokens.select("key", "ids", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"))
+    values = F.array(F.col("ids").cast("string"), F.concat_ws(" ", F.col("place").cast("string"), F.col("key").cast("string")))
+    rows = placed.select("place", F.posexplode(values).alias("keys", "value")).sortWithinPartitions("keys", "place")
+    rows.select("value", "keys").write.partitionBy("keys").options(lineSep=end, encoding="ISO-8859-1").text(folder)
+    lines = tokens.sparkSession.read.options(lineSep=end, encoding="ISO-8859-1").text(f"{folder}/keys=1")
+    parts = F.split("value", " ", 2)
+    return f"{folder}/keys=0", lines.select(
+        F.col("_metadata.file_name").alias("file"), parts[0].cast("long").alias("place"),
+        F.get(parts, F.lit(1)).cast(tokens.schema["key"].dataType).alias("key"))
+
+
 def count_tokens(spark: SparkSession, folder: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Documents of the token files in ``folder``: file, place (from 0), first_token, n_tokens and ``complete``.
 
