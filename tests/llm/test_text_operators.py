@@ -146,6 +146,17 @@ def test_near_duplicate_families_match_brute_force(spark):
     assert 1 < len(set(group)) < len(texts) and got == dict(enumerate(group))
 
 
+def test_signatures_of_similar_sets_are_close(spark):
+    """Random bits in which two signatures differ, as often as they do at a similarity of 0.75."""
+    rng = np.random.default_rng(5)
+    differ = rng.random((200_000, neardup.SIZE)) < 0.25 * 0.75
+    low = (differ @ (1 << np.arange(neardup.SIZE, dtype=np.int64))).tolist()
+    pairs = spark.createDataFrame([(x,) for x in low], "bits long").select(
+        F.struct(F.col("bits").alias("low"), F.lit(0).cast("long").alias("high")).alias("a"),
+        F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")).alias("b"))
+    assert pairs.where(~neardup._close("a", "b")).count() <= 1
+
+
 def test_near_duplicates(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs).collect()}
     assert {k: c for k, (_, c) in got.items() if k != c} == {1: 0, 2: 0, 7: 6}
