@@ -1,10 +1,10 @@
 """Removal of passages that stand in several documents.
 
-Works on the suffix tree of all texts, cut off at the window length. Branches are split
-by prefix: first by 15 words, and only a prefix that occurs twice is followed
-down to the full window. The inner nodes left at that depth are the repeated passages.
-Each level of the tree is an aggregate by prefix hash, so no branch, however common its
-passage, has to fit one task.
+Passages are found by the hashes of all windows of words, without a suffix tree. Windows are
+grouped by their minimiser, the least hash of any 15 words in a row inside a window of 50.
+Equal windows have equal minimisers, so only windows whose minimiser occurs twice are
+compared. Both steps are aggregates by hash, so no group, however common its passage, has to
+fit one task, as a subtree would.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 from termlog.llm.words import Block, blocks, mix
 from termlog.sources.tables import read_table
 
-PREFIX = 0.3  # of a window
+PREFIX = 0.3  # of a window, the words that a minimiser covers
 
 
 def _branches(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window from each word on, the prefix that stands for its branch; and whether the window is whole.
+    """For the window from each word on, its minimiser; and whether the window is whole.
 
-    It is the least hash of ``PREFIX`` of the window's words in a row. Equal windows thus have the
-    same, and neighbouring windows mostly share theirs, so few prefixes need comparing.
+    The minimiser is the least hash of ``PREFIX`` of the window's words in a row. Equal windows thus have the
+    same, and neighbouring windows mostly share theirs, so few minimisers need comparing.
     """
     size = max(1, int(window * PREFIX))
     least, _ = block.windows(size)
