@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
+import sys
+import unicodedata
 from array import array
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 #: Control characters that Python takes for white space and the tokenizer does not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-MOST_WORDS = 1_000_000
+#: Characters of all remembered words, which then take about 70 MB.
+MOST_CHARS = 1 << 22
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -24,7 +29,7 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, so that every word has the same ids everywhere.
 
-    The ids of up to a million words are kept; then the memory starts anew.
+    The ids of words with up to four million characters are kept; then the memory starts anew.
     """
 
     def __init__(self, path: str):
@@ -39,14 +44,19 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.ids, self.ends, self.chars = array("I"), array("q", [0]), 0
 
     def _learn(self, words: set[str]) -> None:
-        """Store the ids of new words. A word of letters and a tail of punctuation is made of its two parts."""
+        """Store the ids of new words. A word of letters and a tail of punctuation is made of its two parts.
+
+        Letters such as the dotted capital I become a letter and a mark in lower case, where the
+        tokenizer parts the word; so words that don't stay letters are encoded alone.
+        """
         pairs, whole = {}, []
+        self.chars += sum(map(len, words))
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem.isalpha() or not stem:
+            if not stem or (stem.isascii() or unicodedata.normalize("NFC", stem.lower()).isalpha()) and stem.isalpha():
                 pairs[word] = (stem.lower() if stem.isascii() else stem, word[len(stem):])
             else:
                 whole.append(word)
@@ -85,7 +95,7 @@ class WordTokenizer:
         at = np.fromiter(map(self.index.get, flat, repeat(-1)), np.int64, len(flat))
         missing = np.flatnonzero(at < 0)
         if len(missing):
-            if len(self.index) + len(missing) > MOST_WORDS:
+            if self.chars > MOST_CHARS:
                 self._forget()
                 missing = np.arange(len(flat))
             self._learn({flat[i] for i in missing})
@@ -98,7 +108,15 @@ class WordTokenizer:
         return out, sums[np.concatenate([[0], np.cumsum(counts)])]
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this process have freed, since Spark runs stage after stage in one process."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The process's tokenizer for a vocabulary file, shared by all tasks that run in it."""
+    release_memory()
     return WordTokenizer(path)
