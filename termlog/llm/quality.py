@@ -1,10 +1,11 @@
 """Quality rules with cut-offs whose false rejections are bounded.
 
-Every document is measured by a few ratios. A ratio's cut-off is chosen on labelled
-documents: the lowest one for which an exact binomial test shows, at the wanted
-confidence, that it rejects no more than the allowed share of good documents. Each
-stratum (language) has its own cut-offs, and the confidence is shared out over all
-tests made, so all the bounds hold together.
+Every document is measured by a few ratios. Their cut-offs are chosen on labelled documents
+from one series that goes from loose to strict in fixed steps: an exact binomial test shows,
+at the wanted confidence, that a step rejects no more than the allowed share of good documents,
+and the series stops at the first step that fails. Since the order is fixed beforehand, no
+confidence is lost to the number of steps. Each stratum (language) has its own cut-offs, and
+the allowed error is shared out over the strata, so all the bounds hold together.
 """
 
 from __future__ import annotations
@@ -12,12 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from termlog.operators.barrier import evaluate_once
+from termlog.session import fresh_work_dir
 from termlog.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
-RULES = ("symbol_ratio", "repeat_ratio", "dup_line_ratio")
-CUTS = tuple(i / 20 for i in range(1, 21))
+#: The loosest and the strictest cut-off of each ratio.
+RULES = {"symbol_ratio": (0.5, 0.01), "repeat_ratio": (0.3, 0.1), "dup_line_ratio": (0.9, 0.2)}
+STEPS = 20
+
+
+def cut_at(rule: str, step: int) -> float:
+    """The cut-off of a rule at a step of the series, by equal factors."""
+    loose, strict = RULES[rule]
+    return loose * (strict / loose) ** (step / (STEPS - 1))
 
 
 def words(text: Column) -> Column:
@@ -86,43 +95,43 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
 
 def choose_cutoffs(good: DataFrame, stratum: str = "lang", false_rejection: float = 0.02,
                    confidence: float = 0.95) -> DataFrame:
-    """Cut-offs (stratum and one column per rule) from measured documents labelled good.
+    """Cut-offs (_stratum and one column per rule) from measured documents labelled good.
 
-    For every stratum, rule and candidate cut-off the number of rejected good documents
-    is tested against ``false_rejection / number of rules``; the error ``1 - confidence``
-    is divided by the number of all tests. A rule without a passing cut-off is null and
-    rejects nothing. Reads one aggregated row per stratum, however many documents there are.
+    A step's cut-offs hold together: its rejected documents lie above any of them. The error
+    ``1 - confidence`` is divided by the number of strata. With 2%, 95% and four strata, about
+    220 good documents allow a first step. A stratum whose first step fails has no row. Reads
+    one aggregated row per stratum, however many documents there are.
     """
-    counts = [F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTS)]
-    share = false_rejection / len(RULES)
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cut"), F.col(f"{rule}_{i}").alias("k"))
-                      for rule in RULES for i, cut in enumerate(CUTS)])
-    per = good.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("n"), *counts)
-    n_strata = per.agg(F.count("*").alias("n_strata"))
-    tested = (per.select("_stratum", "n", F.explode(tests).alias("t")).select("_stratum", "n", "t.*")
-              .where(F.col("k") < F.col("n") * share)
-              .withColumn("p_value", binomial_cdf(F.col("k"), F.col("n"), share))
-              .join(F.broadcast(n_strata)))
-    passed = tested.where(F.col("p_value") * len(RULES) * len(CUTS) * F.col("n_strata") <= 1 - confidence)
-    return passed.groupBy("_stratum").agg(
-        *[F.min(F.when(F.col("rule") == rule, F.col("cut"))).alias(f"{rule}_cut") for rule in RULES])
+    steps = [F.count_if(F.greatest(*[F.col(rule) - cut_at(rule, i) for rule in RULES]) > 0) for i in range(STEPS)]
+    per = good.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("n"), F.array(*steps).alias("rejected"))
+    allowed = F.lit(1 - confidence) / F.col("n_strata")
+    passed = F.transform("rejected", lambda k: (k < F.col("n") * false_rejection) & (
+        binomial_cdf(F.least(k, F.floor(F.col("n") * false_rejection)), F.col("n"), false_rejection) <= allowed))
+    last = per.join(F.broadcast(per.agg(F.count("*").alias("n_strata")))).select(
+        "_stratum", (F.array_position(F.concat(passed, F.array(F.lit(False))), False) - 1).cast("int").alias("n_passed"))
+    cuts = {f"{rule}_cut": F.get(F.array(*[F.lit(cut_at(rule, i)) for i in range(STEPS)]), F.col("n_passed") - 1)
+            for rule in RULES}
+    return last.where("n_passed > 0").withColumns(cuts).drop("n_passed")
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02,
                         confidence: float = 0.95, min_words: int = 20, max_repeat_pct: int = 30) -> DataFrame:
-    """Measure ``docs`` and add ``base_failed`` and ``kept``.
+    """``docs`` without their text, but with its measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words or too many repeated ones. ``kept``
     is false for those and for documents above a cut-off of their stratum, learned from
     the rows of ``labels`` (doc_id, quality) with quality 1 that pass the base rule.
-    A stratum without enough labels keeps what the base rule keeps.
+    A stratum without enough labels keeps what the base rule keeps. Every text is measured
+    once; only the numbers are stored and joined.
     """
+    spark = docs.sparkSession
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
-    rated = ratios(measure(docs)).withColumn("base_failed", failed)
+    work = fresh_work_dir(spark, "quality")
+    ratios(measure(docs)).withColumn("base_failed", failed).drop("text").write.parquet(work)
+    rated = spark.read.parquet(work)
     wanted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    labelled = docs.select("doc_id", "text", stratum).join(wanted, "doc_id", "left_semi")
-    good = ratios(measure(labelled)).where(~failed)
+    good = rated.where("not base_failed").select("doc_id", stratum, *RULES).join(wanted, "doc_id", "left_semi")
     cuts = choose_cutoffs(good, stratum, false_rejection, confidence)
     over = F.lit(False)
     for rule in RULES:

@@ -88,6 +88,26 @@ def test_cutoffs_reject_junk_and_few_good_documents(spark):
     assert quality.apply_quality_rules(docs, labels.limit(0)).where("not kept and not base_failed").count() == 0
 
 
+def test_cutoffs_match_plain_python(spark):
+    """Made-up ratios in languages with many, just enough and too few good documents."""
+    import math
+    pick = random.Random(4)
+    rows = [(lang, *(pick.random() ** 9 * pick.choice([0, 0, 0, 1]) for _ in quality.RULES))
+            for lang, n in (("a", 3000), ("b", 500), (None, 190), ("c", 12)) for _ in range(n)]
+    want, n_strata, p = {}, 4, 0.05
+    for lang in ("a", "b", None, "c"):
+        own = [r[1:] for r in rows if r[0] == lang]
+        for step in range(quality.STEPS):
+            cuts = [quality.cut_at(rule, step) for rule in quality.RULES]
+            k = sum(any(v > cut for v, cut in zip(r, cuts)) for r in own)
+            if sum(math.comb(len(own), i) * p**i * (1 - p)**(len(own) - i) for i in range(k + 1)) > 0.05 / n_strata:
+                break
+            want[lang] = pytest.approx(cuts)
+    good = spark.createDataFrame(rows, ", ".join(["lang string", *(f"{rule} double" for rule in quality.RULES)]))
+    got = {r[0]: list(r)[1:] for r in quality.choose_cutoffs(good, false_rejection=p).collect()}
+    assert got == want and 2 <= len(want) < 4
+
+
 def test_fingerprints_estimate_similarity(spark, texts, docs):
     both = docs.select("doc_id", "text", F.lit(texts[0]).alias("other"))
     both = fingerprints.add_fingerprint(fingerprints.add_fingerprint(both, "text", "a"), "other", "b")
