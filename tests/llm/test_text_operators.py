@@ -92,7 +92,7 @@ def test_cutoffs_match_plain_python(spark):
     """Made-up ratios in languages with many, just enough and too few good documents."""
     import math
     pick = random.Random(4)
-    rows = [(lang, *(pick.random() ** 9 * pick.choice([0, 0, 0, 1]) for _ in quality.RULES))
+    rows = [(lang, *(pick.random() ** 60 * pick.choice([0, 0, 0, 1]) for _ in quality.RULES))
             for lang, n in (("a", 3000), ("b", 500), (None, 190), ("c", 12)) for _ in range(n)]
     want, n_strata, p = {}, 4, 0.05
     for lang in ("a", "b", None, "c"):
