@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.operators import corpus as corpus_ops
-from termlog.operators import sketches, tfidf
+from termlog.operators import collocations, passages, sketches, tfidf
 from termlog.operators.topk import top_k
 from termlog.sources.tables import read_spread, read_table, spread
 
@@ -238,3 +238,14 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 def keyed_scores(spark: SparkSession, root: str, sep: str = "/") -> DataFrame:
     """Scores keyed ``term<sep>doc_id`` per corpus, the layout of the path-argument jobs."""
     return reference_scores(spark, root).select("corpus", F.concat_ws(sep, "term", "doc_id").alias("key"), "tfidf")
+
+
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring terms, such as names and fixed phrases, that are tied beyond chance in each corpus."""
+    return collocations.collocations(current_documents(spark, root))
+
+
+def passage_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each document that stands in other documents of its corpus too."""
+    lines = _lines(spark, root)
+    return passages.passage_reuse(spread(corpus_ops.current_lines(lines), scan=lines))

@@ -126,7 +126,8 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
     scores, computed from the stored counts so every row whose df or n_docs
     changed is updated; the rows of all other corpora stay in the snapshot that
     wrote them and the new manifest points there, so a batch costs the size of
-    the corpora it touches rather than of the whole table.
+    the corpora it touches rather than of the whole table. A changed listing alone
+    also changes sizes and scores.
     """
     store = SnapshotStore(spark, state_dir)
     visible = lines.where(~is_hidden_name(F.col("file_name")))
@@ -134,7 +135,17 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
     listed = (entries.where((F.col("kind") == "file") & ~is_hidden_name(F.col("name")))
               .select("corpus", F.col("name").alias("doc_id")).distinct())
     folders = entries.select("corpus").unionByName(lines.select("corpus")).distinct()
-    for begin, batch in pending_batches(staged, store.last_batch(), window_micros):
+
+    def sizes_with(docs: DataFrame) -> DataFrame:
+        names = listed.unionByName(docs.select("corpus", "doc_id")).distinct()
+        return (folders.join(names.groupBy("corpus").agg(F.count("*").alias("n_docs")), "corpus", "left")
+                .select("corpus", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")))
+
+    last = store.last_batch()
+    pending = pending_batches(staged, last, window_micros)
+    if not pending and last is not None and not sizes_with(store.read("docs")).exceptAll(store.read("sizes")).isEmpty():
+        pending = [(last + 1, last)]  # no new lines, but the listing has changed, and with it the sizes
+    for begin, batch in pending:
         arriving = staged.where(F.col("arrived").between(begin, batch))
         newest = arriving.groupBy("corpus", "file_name").agg(F.max("version").alias("version"))
         docs = store.read("docs")
@@ -150,9 +161,7 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
             kept_docs = docs.join(changed.withColumnRenamed("file_name", "doc_id"), ["corpus", "doc_id"], "left_anti")
         changed_docs = changed.select("corpus", F.col("file_name").alias("doc_id"), "version")
         new_docs = changed_docs if kept_docs is None else kept_docs.unionByName(changed_docs)
-        names = listed.unionByName(new_docs.select("corpus", "doc_id")).distinct()
-        sizes = (folders.join(names.groupBy("corpus").agg(F.count("*").alias("n_docs")), "corpus", "left")
-                 .select("corpus", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")))
+        sizes = sizes_with(new_docs)
         # The corpora with new lines or a new size; one row per corpus reaches the driver.
         old_sizes = store.read("sizes")
         resized = [] if old_sizes is None else [sizes.exceptAll(old_sizes).select("corpus")]

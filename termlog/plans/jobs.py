@@ -40,15 +40,19 @@ def _has_whitespace(col):
 
 # ---------------------------------------------------------------- stage one
 
-def term_frequencies_for_storage(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def current_docs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines of the current documents of every corpus folder: (corpus, doc_id, byte_offset, text)."""
+    lines = read_table(spark, input_dir, "corpus_lines")
+    return spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
+
+
+def term_frequencies_for_storage(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Term frequencies of accepted documents, the rejected documents, and how many of these hold each term.
 
     A document whose id holds white space cannot be stored in the space-separated
     layout, so it is rejected and listed; it gives no rows, but still counts in the
     document frequency of its terms.
     """
-    lines = read_table(spark, input_dir, "corpus_lines")
-    docs = spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
     bad_id = _has_whitespace(F.col("doc_id"))
     rejected = docs.where(bad_id).select("corpus", "doc_id").distinct()
     tf = tfidf_ops.term_frequency(tfidf_ops.tokenize(docs.where(~bad_id)))
@@ -130,17 +134,16 @@ def tfidf_scores_job(spark: SparkSession, corpus_dir: str, input_dir: str, outpu
     posts = c.where(F.col("reason").isNull())
     sizes = store_sizes(stage_lines, read_table(spark, corpus_dir, "corpus_entries"))
     scores, rejected = score_stored(posts, sizes, "counts")
+    typed = _fresh(spark, "scores")
+    scores.write.parquet(typed)
+    scores = spark.read.parquet(typed)
     store_scores(scores, output_dir, "store")
     quarantine = (c.where(F.col("reason").isNotNull()).select(*stage_store.QUARANTINE_COLUMNS)
                   .unionByName(rejected.withColumn("reason", F.lit("df_outside_1_to_n_docs"))
                                .select(*stage_store.QUARANTINE_COLUMNS)))
     write_side_table(quarantine, f"{output_dir}/_quarantine")
-    # Stored keys and scores are read back; tf, df and N come from the scored rows.
-    stored = read_text_lines(spark, output_dir, partition_col="store")
-    parsed = stored.select("store", F.substring_index("line", TAB, 1).alias("key"),
-                           F.expr("substr(line, instr(line, '\t') + 1)").try_cast("double").alias("tfidf"))
-    return (parsed.join(scores.select("store", "key", "tf", "df", "n_docs"), ["store", "key"])
-            .select("store", "key", "tf", "df", "n_docs", "tfidf"))
+    # Different terms and documents may share a key, so the rows are the scored ones, not keys read back.
+    return scores.select("store", "key", "tf", "df", "n_docs", "tfidf")
 
 
 # ---------------------------------------------------------------- whole staged run
@@ -150,8 +153,12 @@ def stage_paths(output_dir: str) -> list[str]:
 
 
 def run_stage_one(spark: SparkSession, input_dir: str, path: str) -> None:
+    store_stage_one(current_docs(spark, input_dir), path)
+
+
+def store_stage_one(docs: DataFrame, path: str) -> None:
     """Store the term frequencies, the rejected documents and, last, the document frequencies these add."""
-    tf, rejected, rejected_df = term_frequencies_for_storage(spark, input_dir)
+    tf, rejected, rejected_df = term_frequencies_for_storage(docs)
     store_term_frequencies(tf, path)
     write_side_table(rejected, f"{path}/_rejected")
     write_side_table(rejected_df, f"{path}/{REJECTED_DF}")
@@ -165,11 +172,14 @@ def run_stage_two(spark: SparkSession, stage_one: str, path: str) -> None:
 
 
 def run_stage_three(spark: SparkSession, input_dir: str, stage_two: str, path: str) -> None:
+    store_stage_three(spark, corpus_ops.corpus_size(read_table(spark, input_dir, "corpus_entries"),
+                                                    read_table(spark, input_dir, "corpus_lines")), stage_two, path)
+
+
+def store_stage_three(spark: SparkSession, sizes: DataFrame, stage_two: str, path: str, sep: str = "@") -> None:
+    """Score the stored postings with the corpus sizes and store them by key."""
     posts = read_own_counts(spark, stage_two, ("tf", "df"))
-    sizes = corpus_ops.corpus_size(read_table(spark, input_dir, "corpus_entries"),
-                                   read_table(spark, input_dir, "corpus_lines"))
-    scores = tfidf_ops.score(posts, sizes).withColumn("key", F.concat_ws("@", "term", "doc_id"))
-    store_scores(scores, path, "corpus")
+    store_scores(tfidf_ops.score(posts, sizes).withColumn("key", F.concat_ws(sep, "term", "doc_id")), path, "corpus")
 
 
 def read_stored_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -251,9 +261,13 @@ def access_log_merge_job(spark: SparkSession, input_dir: str, output_dir: str) -
     write_ordered_text(keyed, output_dir, F.concat_ws(TAB, "key", F.concat_ws(" ", "url", "param", "status")),
                        [F.col("key"), F.col("url"), F.col("param"), F.col("status")])
     write_side_table(rejected, f"{output_dir}/_quarantine")
-    stored = read_text_lines(spark, output_dir)
-    value = F.expr("substr(line, instr(line, '\t') + 1)")
-    parts = split_fields(value)
+    return read_regrouped(spark, output_dir)
+
+
+def read_regrouped(spark: SparkSession, path: str) -> DataFrame:
+    """(key, url, param, status) from stored lines ``ip@time<TAB>url param status``."""
+    stored = read_text_lines(spark, path)
+    parts = split_fields(F.expr("substr(line, instr(line, '\t') + 1)"))
     return stored.select(F.substring_index("line", TAB, 1).alias("key"),
                          F.get(parts, 0).alias("url"), F.get(parts, 1).alias("param"),
                          F.get(parts, 2).alias("status"))
@@ -264,9 +278,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Returns (corpus, word, n) read back from the stored text.
     """
-    lines = read_table(spark, input_dir, "corpus_lines")
-    docs = spread(corpus_ops.documents(corpus_ops.current_lines(lines)), scan=lines)
-    counts = tfidf_ops.word_count(docs)
+    counts = tfidf_ops.word_count(current_docs(spark, input_dir))
     write_ordered_text(counts, output_dir, F.concat_ws(TAB, "word", F.col("n").cast("string")),
                        [F.col("word")], partition_col="corpus")
     stored = read_text_lines(spark, output_dir, partition_col="corpus")
@@ -342,24 +354,15 @@ def tfidf_staged_dir(spark: SparkSession, corpus_dir: str, output_dir: str, sep:
 
     Stage folders are ``1-word-freq``, ``2-word-counts`` and ``3-tf-idf`` below
     ``output_dir``; N is the number of document files, empty ones included.
-    Document ids holding white space are rejected and listed. Returns
-    (key, tfidf) read back from stage three, keyed ``term<sep>doc_id``.
+    Document ids holding white space are rejected and listed; they give no rows, but
+    count in N and in the document frequencies. Returns (key, tfidf) read back from
+    stage three, keyed ``term<sep>doc_id``.
     """
     from termlog.sources.corpus_files import corpus_dir_size, read_corpus_dir
 
     one, two, three = stage_paths(output_dir)
-    docs = read_corpus_dir(spark, corpus_dir).withColumn("corpus", F.lit(""))
-    bad = _has_whitespace(F.col("doc_id"))
-    store_term_frequencies(tfidf_ops.term_frequency(tfidf_ops.tokenize(docs.where(~bad))), one)
-    write_side_table(docs.where(bad).select("doc_id").distinct(), f"{one}/_rejected")
-    tf, _ = stage_store.read_stage_folder(spark, one, "freq")
-    posts = tfidf_ops.postings(tf.withColumnRenamed("store", "corpus").withColumn("corpus", F.lit("")))
-    store_postings(posts, two, "corpus")
-    counts, _ = stage_store.read_stage_folder(spark, two, "counts")
-    sizes = corpus_dir_size(spark, corpus_dir).withColumn("corpus", F.lit(""))
-    scores = tfidf_ops.score(counts.withColumn("corpus", F.lit("")), sizes).withColumn(
-        "key", F.concat_ws(sep, "term", "doc_id"))
-    write_ordered_text(scores, three, F.concat_ws(TAB, "key", F.col("tfidf").cast("string")), [F.col("key")])
-    stored = read_text_lines(spark, three)
-    return stored.select(F.substring_index("line", TAB, 1).alias("key"),
-                         F.expr("substr(line, instr(line, '\t') + 1)").try_cast("double").alias("tfidf"))
+    folder = F.lit("folder").alias("corpus")
+    store_stage_one(read_corpus_dir(spark, corpus_dir).select(folder, "doc_id", "text"), one)
+    run_stage_two(spark, one, two)
+    store_stage_three(spark, corpus_dir_size(spark, corpus_dir).select(folder, "n_docs"), two, three, sep)
+    return read_stored_scores(spark, three).select("key", "tfidf")

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from termlog.operators import logs, sketches
+from termlog.operators import logs, sketches, visits
 from termlog.operators.topk import top_k
+from termlog.sources import rejects
 from termlog.sources.tables import read_spread, read_table
 
 
@@ -31,9 +32,12 @@ def ingested_requests(spark: SparkSession, root: str) -> DataFrame:
     return logs.requests(_raw(spark, root))
 
 
-def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
-    """(log_file, line_no, ip, time, url, param, status) for every row with 12 or more fields."""
-    return logs.positional_fields(_raw_spread(spark, root))[0]
+def parse_access_log(spark: SparkSession, root: str, on_error: str = rejects.QUARANTINE) -> DataFrame:
+    """(log_file, line_no, ip, time, url, param, status) for every row with 12 or more fields.
+
+    Other rows are stored in a new folder of the work folder, or stop the job with ``on_error="fail"``.
+    """
+    return rejects.settle(*logs.positional_fields(_raw_spread(spark, root)), on_error)
 
 
 def ip_time_request_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -144,3 +148,10 @@ def heavy_hitter_clients_approx(spark: SparkSession, root: str, share: float = 0
     return (per_client.join(totals, "day")
             .where(F.col("requests") >= F.lit(share) * F.col("_total"))
             .select("day", "client_ip", "requests"))
+
+
+def visit_page_flows(spark: SparkSession, root: str) -> DataFrame:
+    """How often one url follows another within a visit, with entry (from null) and exit (to null) pages."""
+    reqs = ingested_requests(spark, root).select(
+        F.col("client_ip").alias("client"), F.unix_micros("event_time").alias("t"), "log_file", "line_no", "url")
+    return visits.visit_moves(reqs, ["log_file", "line_no"])

@@ -1,11 +1,15 @@
-"""Reports over stored stage text: typed readers, quarantine, store status and checks."""
+"""Reports over stored stage text: typed readers, quarantine, store status and checks.
+
+Readers store the lines that they reject in a new folder of the work folder; with
+``on_error="fail"`` such a line stops the job instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.operators import tfidf as tfidf_ops
-from termlog.sources import stage_store
+from termlog.sources import rejects, stage_store
 from termlog.sources.tables import read_table
 
 
@@ -13,19 +17,19 @@ def _stage_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stage_lines")
 
 
-def read_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+def read_term_frequencies(spark: SparkSession, root: str, on_error: str = rejects.QUARANTINE) -> DataFrame:
     """Stored stage-one text of every complete store as (store, term, doc_id, tf)."""
-    return stage_store.read_term_frequencies(_stage_lines(spark, root))[0]
+    return rejects.settle(*stage_store.read_term_frequencies(_stage_lines(spark, root)), on_error)
 
 
-def read_postings(spark: SparkSession, root: str) -> DataFrame:
+def read_postings(spark: SparkSession, root: str, on_error: str = rejects.QUARANTINE) -> DataFrame:
     """Stored stage-two text of every complete store as (store, term, doc_id, tf, df)."""
-    return stage_store.read_postings(_stage_lines(spark, root))[0]
+    return rejects.settle(*stage_store.read_postings(_stage_lines(spark, root)), on_error)
 
 
-def read_scores(spark: SparkSession, root: str) -> DataFrame:
+def read_scores(spark: SparkSession, root: str, on_error: str = rejects.QUARANTINE) -> DataFrame:
     """Stored stage-three text of every complete store as (store, term, doc_id, tfidf)."""
-    return stage_store.read_scores(_stage_lines(spark, root))[0]
+    return rejects.settle(*stage_store.read_scores(_stage_lines(spark, root)), on_error)
 
 
 def stage_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +108,6 @@ def tfidf_from_stored_freq_with_quarantine(spark: SparkSession, root: str) -> tu
     return scores, bad.unionByName(rejected_lines)
 
 
-def tfidf_from_stored_freq(spark: SparkSession, root: str) -> DataFrame:
+def tfidf_from_stored_freq(spark: SparkSession, root: str, on_error: str = rejects.QUARANTINE) -> DataFrame:
     """Document frequencies and reference scores from every complete stored stage-one store."""
-    return tfidf_from_stored_freq_with_quarantine(spark, root)[0]
+    return rejects.settle(*tfidf_from_stored_freq_with_quarantine(spark, root), on_error)

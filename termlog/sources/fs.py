@@ -48,3 +48,18 @@ def read_marker(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise an error if a job's output folder already exists."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
+def publish(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    refuse_existing(spark, path)
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if not fs.rename(_fs_and_path(spark, folder)[1], hpath):
+        raise OSError(f"cannot rename {folder} to {path}")

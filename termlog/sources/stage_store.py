@@ -156,13 +156,11 @@ def quarantine_all(stage_lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def read_stage_folder(spark, path: str, stage: str) -> tuple[DataFrame, DataFrame]:
-    """Read one stored stage folder of text part files: (rows, quarantine).
+def classified_folder(spark, path: str, stage: str) -> DataFrame:
+    """The lines of a stored stage folder of text part files, parsed and with ``reason`` (null for a good one).
 
-    The folder is read only when it holds ``_SUCCESS``. Rows are those of
-    :func:`read_term_frequencies`, :func:`read_postings` or :func:`read_scores`
-    with ``store`` set to the folder path; ``line_no`` in the quarantine is a line
-    identifier within the read.
+    The folder is read only when it holds ``_SUCCESS``. ``store`` is the folder's path, and
+    ``line_no`` identifies a line within the read.
     """
     from termlog.sources import fs
 
@@ -172,7 +170,16 @@ def read_stage_folder(spark, path: str, stage: str) -> tuple[DataFrame, DataFram
     rows = text.select(F.lit(path).alias("store"), F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("corpus"),
                        F.col("_metadata.file_name").alias("part_file"),
                        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
-    c = classify_scores(rows) if stage == "tfidf" else classify_numbered(rows, stage)
+    return classify_scores(rows) if stage == "tfidf" else classify_numbered(rows, stage)
+
+
+def read_stage_folder(spark, path: str, stage: str) -> tuple[DataFrame, DataFrame]:
+    """Read one stored stage folder of text part files: (rows, quarantine).
+
+    Rows are those of :func:`read_term_frequencies`, :func:`read_postings` or :func:`read_scores`
+    with ``store`` set to the folder path.
+    """
+    c = classified_folder(spark, path, stage)
     cols = {"freq": ("store", "term", "doc_id", "tf"), "counts": ("store", "term", "doc_id", "tf", "df"),
             "tfidf": ("store", "term", "doc_id", "tfidf")}[stage]
     return (c.where(F.col("reason").isNull()).select(*cols),

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from termlog.sources import fs
+
 
 def write_ordered_text(df: DataFrame, path: str, line: Column, order: Sequence[Column],
                        partition_col: str | None = None) -> None:
@@ -34,8 +36,10 @@ def read_text_lines(spark: SparkSession, path: str, partition_col: str | None =
     """Read stored text back as (partition_col, part_file, line_id, line).
 
     ``line_id`` identifies a line within the read; it is unique but is not the
-    line's position in its file.
+    line's position in its file. A folder without rows has no sub-folders and gives no lines.
     """
+    if partition_col and not any(name.startswith(f"{partition_col}=") for name in fs.list_children(spark, path)):
+        return spark.createDataFrame([], f"{partition_col} string, part_file string, line_id long, line string")
     schema = "value string" + (f", {partition_col} string" if partition_col else "")
     df = spark.read.schema(schema).text(path)
     cols = [partition_col] if partition_col else []

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("corpus_lines", "corpus_entries", "access_log", "stage_lines", "documents", "events")
+TABLES = ("corpus_lines", "corpus_entries", "access_log", "stage_lines", "documents", "edge_requests")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

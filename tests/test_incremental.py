@@ -57,3 +57,16 @@ def test_version_that_arrives_in_two_batches(spark):
         ("f", 2, 2, 14), ("g", 1, 1, 4)]
     assert sorted((r.term, r.doc_id, r.tf, r.n_docs) for r in tfidf.collect()) == [
         ("apple", "f", 2, 2), ("fig", "f", 1, 2), ("plum", "g", 1, 2)]
+
+
+def test_newly_listed_files_change_the_scores(spark):
+    """Made-up corpus: two files are listed later, without any new line."""
+    lines = spark.createDataFrame([("c", "f", 1, "apple"), ("c", "g", 1, "plum")],
+                                  "corpus string, file_name string, version int, line string").withColumn(
+        "ingested_at", F.lit("2024-01-01 00:00:00").cast("timestamp"))
+    state = fresh_work_dir(spark, "tfidf-incremental-test")
+    for names, n_docs in ((["f", "g"], 2), (["f", "g", "h", "i"], 4), (["f", "g", "h", "i"], 4)):
+        entries = spark.createDataFrame([("c", n, "file") for n in names], "corpus string, name string, kind string")
+        got = incremental.apply_tfidf_batches(spark, lines, entries, state)
+        assert {(r.term, r.n_docs) for r in got.collect()} == {("apple", n_docs), ("plum", n_docs)}
+    assert len(SnapshotStore(spark, state).committed()) == 2
