@@ -51,3 +51,22 @@ def visit_moves(requests: DataFrame, order: Sequence[str], gap_seconds: int = VI
         last.select("client", F.col("at.url").alias("from_url"), nowhere.alias("to_url")))
     per_client = moves.groupBy("from_url", "to_url", "client").agg(F.count("*").alias("n"))
     return per_client.groupBy("from_url", "to_url").agg(F.sum("n").alias("moves"), F.count("*").alias("clients"))
+
+
+def number_visits(requests: DataFrame, order: Sequence[str], gap_seconds: int = VISIT_GAP_SECONDS,
+                  chunk_micros: int = MINUTE_MICROS) -> DataFrame:
+    """Add ``visit`` to every request: the number of its visit among those of its client, from 1.
+
+    Visits are counted within a client's minutes; the counts of earlier minutes are then added.
+    """
+    rows = requests.withColumn("chunk", F.floor(F.col("t") / chunk_micros))
+    inside = Window.partitionBy("client", "chunk").orderBy("t", *order)
+    earlier = Window.partitionBy("client").orderBy("chunk")
+    gap = gap_seconds * 1_000_000
+    rows = rows.withColumn("new", F.coalesce((F.col("t") - F.lag("t").over(inside) > gap).cast("long"), F.lit(0)))
+    chunks = rows.groupBy("client", "chunk").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.sum("new").alias("n"))
+    chunks = chunks.withColumn("opens", F.coalesce((F.col("first") - F.lag("last").over(earlier) > gap).cast("long"), F.lit(1)))
+    before = F.sum(F.col("opens") + F.col("n")).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    chunks = chunks.select("client", "chunk", before.alias("before"))
+    so_far = F.sum("new").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.join(chunks, ["client", "chunk"]).withColumn("visit", F.col("before") + so_far).drop("chunk", "new", "before")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.operators import corpus as corpus_ops
-from termlog.operators import collocations, passages, sketches, tfidf
+from termlog.operators import collocations, passages, sketches, spelling, tfidf
 from termlog.operators.topk import top_k
 from termlog.sources.tables import read_spread, read_table, spread
 
@@ -249,3 +249,9 @@ def passage_reuse(spark: SparkSession, root: str) -> DataFrame:
     """Share of each document that stands in other documents of its corpus too."""
     lines = _lines(spark, root)
     return passages.passage_reuse(spread(corpus_ops.current_lines(lines), scan=lines))
+
+
+def misspelled_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of all corpora that differ by one character, each pair with its likelier spelling."""
+    counts = tfidf.tokenize(current_documents(spark, root)).groupBy("term").agg(F.count("*").alias("n"))
+    return spelling.misspelled_terms(counts)

@@ -92,22 +92,21 @@ def corpus_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 SCORE_COLUMNS = ("corpus", "term", "doc_id", "tf", "df", "n_docs", "tfidf")
 
 
-def read_carried(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame | None:
-    """The current rows of a per-corpus table that snapshots carry over by reference.
+def read_carried(spark: SparkSession, store: SnapshotStore, table: str, key: str = "corpus") -> DataFrame | None:
+    """The current rows of a table that snapshots carry over by reference, for each value of ``key``.
 
-    The latest snapshot's ``manifest`` names, per corpus, the snapshot folder
-    whose ``table`` holds that corpus's current rows. Each named folder is read
-    once, filtered to the corpora it still holds. Only the manifest, one row per
-    corpus, reaches the driver.
+    The latest snapshot's ``manifest`` names, per corpus (or day), the snapshot folder
+    whose ``table`` holds its current rows. Each named folder is read once, filtered
+    to the keys it still holds. Only the manifest, one row per key, reaches the driver.
     """
     manifest = store.read("manifest")
     if manifest is None:
         return None
     holders: dict[str, list[str]] = {}
     for r in manifest.collect():
-        holders.setdefault(r["folder"], []).append(r["corpus"])
-    parts = [spark.read.parquet(f"{folder}/{table}").where(F.col("corpus").isin(corpora))
-             for folder, corpora in sorted(holders.items())]
+        holders.setdefault(r["folder"], []).append(r[key])
+    parts = [spark.read.parquet(f"{folder}/{table}").where(F.col(key).isin(keys))
+             for folder, keys in sorted(holders.items())]
     if not parts:
         return None
     out = parts[0]

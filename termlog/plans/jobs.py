@@ -18,6 +18,11 @@ Layouts:
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+import secrets
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termlog.functions.text import split_fields
@@ -311,6 +316,31 @@ def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str)
     return spark.read.parquet(table).select(*log_ops.REQUEST_COLUMNS)
 
 
+# ---------------------------------------------------------------- log without personal data
+
+PUBLISHED_COLUMNS = ("log_file", "line_no", "event_time", "method", "url", "status", "time_taken_ms", "client")
+
+
+def access_log_pseudonym_job(spark: SparkSession, input_dir: str, output_dir: str, key: bytes) -> DataFrame:
+    """Publish the valid requests without client addresses, user names and query strings.
+
+    ``client`` is a keyed digest (HMAC-SHA-256) of the address: the same in all runs with the same
+    key, and not to be found by trying addresses without it. The key is passed to the tasks inside
+    their code, so that it stands in no plan, event log or output. Malformed lines are left out.
+    """
+    if len(key) < 16:
+        raise ValueError("the key must have 16 bytes or more")
+
+    @F.pandas_udf("string")
+    def pseudonym(addresses: pd.Series) -> pd.Series:
+        names = {a: hmac.new(key, a.encode(), hashlib.sha256).hexdigest() for a in addresses.dropna().unique()}
+        return addresses.map(names)
+
+    published = log_ops.requests(read_table(spark, input_dir, "access_log")).withColumn("client", pseudonym("client_ip"))
+    published.select(*PUBLISHED_COLUMNS).write.mode("errorifexists").parquet(output_dir)
+    return spark.read.schema(published.select(*PUBLISHED_COLUMNS).schema).parquet(output_dir)
+
+
 # ---------------------------------------------------------------- runs in a fresh folder
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -347,6 +377,11 @@ def run_access_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return access_log_ingest_job(spark, root, _fresh(spark, "access-log-ingest"))
 
 
+def run_access_log_pseudonym_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`access_log_pseudonym_job` with a new random key, which is kept nowhere."""
+    return access_log_pseudonym_job(spark, root, _fresh(spark, "access-log-published"), secrets.token_bytes(32))
+
+
 # ---------------------------------------------------------------- staged run over a folder of text files
 
 def tfidf_staged_dir(spark: SparkSession, corpus_dir: str, output_dir: str, sep: str = "@") -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("corpus_lines", "corpus_entries", "access_log", "stage_lines", "documents", "edge_requests")
@@ -23,12 +24,18 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places):
+    """Comparable values: pandas turns whole numbers into floats where a column has nulls, so both read alike."""
+    if isinstance(v, np.generic) and not isinstance(v, np.datetime64):
+        v = v.item()
+    if v is pd.NA:
+        return "nan"
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, places)
+        v = round(v, places)
+        return int(v) if v.is_integer() else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tolist"):
