@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from termlog.operators import logs
-from termlog.plans.incremental import DAY_MICROS, pending_batches, read_carried
+from termlog.plans.incremental import DAY_MICROS, pending_batches
 from termlog.session import fresh_work_dir
 from termlog.sources import fs
-from termlog.sources.snapshots import COMMITTED, SnapshotStore
+from termlog.sources.snapshots import COMMITTED, SnapshotStore, read_carried
 from termlog.sources.tables import read_table
 
 #: 2^14 registers: a relative error of 0.8% (one standard deviation), six times below the allowed 5%.

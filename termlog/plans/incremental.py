@@ -18,7 +18,7 @@ from termlog.functions.text import is_hidden_name
 from termlog.operators import tfidf
 from termlog.session import fresh_work_dir
 from termlog.sources import fs
-from termlog.sources.snapshots import COMMITTED, SnapshotStore
+from termlog.sources.snapshots import COMMITTED, SnapshotStore, read_carried
 from termlog.sources.tables import read_table
 
 DAY_MICROS = 86_400_000_000
@@ -92,29 +92,6 @@ def corpus_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 SCORE_COLUMNS = ("corpus", "term", "doc_id", "tf", "df", "n_docs", "tfidf")
 
 
-def read_carried(spark: SparkSession, store: SnapshotStore, table: str, key: str = "corpus") -> DataFrame | None:
-    """The current rows of a table that snapshots carry over by reference, for each value of ``key``.
-
-    The latest snapshot's ``manifest`` names, per corpus (or day), the snapshot folder
-    whose ``table`` holds its current rows. Each named folder is read once, filtered
-    to the keys it still holds. Only the manifest, one row per key, reaches the driver.
-    """
-    manifest = store.read("manifest")
-    if manifest is None:
-        return None
-    holders: dict[str, list[str]] = {}
-    for r in manifest.collect():
-        holders.setdefault(r["folder"], []).append(r[key])
-    parts = [spark.read.parquet(f"{folder}/{table}").where(F.col(key).isin(keys))
-             for folder, keys in sorted(holders.items())]
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFrame, state_dir: str,
                         window_micros: int = 7 * DAY_MICROS) -> DataFrame:
     """Keep a stored TF-IDF table current as file versions arrive; return the scores.

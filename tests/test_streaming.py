@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from data_folder import data_root
 from termlog.operators import logs
 from termlog.plans import corpus_reports, log_reports
+from termlog.session import fresh_work_dir
 from termlog.streaming import access_log as log_streams
 from termlog.streaming import corpus as corpus_streams
 
@@ -78,3 +79,28 @@ def test_term_counts_stream_equals_batch(spark, root):
     _land(lines, "ingested_at", f"{work}/in")
     got = corpus_streams.run_term_counts(spark, f"{work}/in", f"{work}/state", f"{work}/ck", files_per_trigger=7)
     assert _rows(got) == _rows(corpus_reports.term_frequency(spark, root))
+
+
+def test_delivery_split_over_batches_gives_the_batch_answer(spark, root):
+    """Every delivery comes in three parts, and some of its lines again in a later one."""
+    work = tempfile.mkdtemp(prefix="termlog-split-")
+    raw = spark.read.parquet(f"{root}/access_log.parquet").cache()
+    for ship in sorted(r[0] for r in raw.select("shipped_at").distinct().collect())[:3]:
+        for part in range(3):
+            again = F.col("line_no") % 3 == (part + 1) % 3
+            raw.where((F.col("shipped_at") == F.lit(ship)) & ((F.col("line_no") % 3 == part) | (again & (F.col("line_no") % 2 == 0)))
+                      ).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    landed = fresh_work_dir(spark, "landed-test")
+    spark.read.parquet(f"{work}/in").distinct().write.parquet(f"{landed}/access_log.parquet")
+    got = log_streams.run_minute_counts(spark, f"{work}/in", f"{work}/state", f"{work}/ck", 3, close=True)
+    kept, late = _non_late_requests(spark, landed)
+    assert got.agg(F.sum("requests")).first()[0] == len(kept)
+    assert log_streams.late_requests_dropped(spark, f"{work}/state") == late
+
+
+def test_nothing_landed_yet(spark):
+    work = tempfile.mkdtemp(prefix="termlog-none-")
+    places = (f"{work}/in", f"{work}/state", f"{work}/ck")
+    for run in (log_streams.run_request_ingest, log_streams.run_minute_counts, log_streams.run_sessions,
+                corpus_streams.run_term_counts):
+        assert run(spark, *places).count() == 0
