@@ -44,19 +44,19 @@ def walk_weights(moves: DataFrame, urls: DataFrame, follow: float = FOLLOW, tole
     total = moves.groupBy("from_url").agg(F.sum("moves").alias("total"))
     moves.join(total, "from_url").select("from_url", "to_url", (F.col("moves") / F.col("total") * follow).alias("share")).write.parquet(
         f"{work}/links")
-    urls.select("url", F.lit(1 / max(n, 1)).alias("w"), F.lit(1.0).alias("change")).write.parquet(f"{work}/0")
-    links, done = spark.read.parquet(f"{work}/links"), 0
-    weights = spark.read.parquet(f"{work}/0")
-    while n and (weights.agg(F.sum("change")).first()[0] > tolerance):
-        before = weights.select("url", F.col("w").alias("old"))
+    urls.select("url", F.lit(1 / max(n, 1)).alias("w")).write.parquet(f"{work}/0")
+    links, jumps = spark.read.parquet(f"{work}/links"), spark.read.parquet(f"{work}/0")
+    weights, done, change = jumps, 0, float(n > 0)
+    while change > tolerance:
+        old = weights
         for _ in range(STEPS_AT_ONCE):
-            flow = weights.join(links, weights["url"] == links["from_url"]).groupBy(F.col("to_url").alias("url")).agg(
-                F.sum(F.col("w") * F.col("share")).alias("flow"))
-            weights = before.join(flow, "url", "left").select(
-                "url", "old", (F.lit(1 / n) + F.coalesce("flow", F.lit(0.0))).alias("w"))
+            followed = weights.join(links, weights["url"] == links["from_url"]).select(
+                F.col("to_url").alias("url"), (F.col("w") * F.col("share")).alias("w"))
+            weights = followed.unionByName(jumps).groupBy("url").agg(F.sum("w").alias("w"))
         done += 1
-        weights.select("url", "w", F.abs(F.col("w") - F.col("old")).alias("change")).write.parquet(f"{work}/{done}")
+        weights.write.parquet(f"{work}/{done}")
         weights = spark.read.parquet(f"{work}/{done}")
+        change = old.withColumnRenamed("w", "old").join(weights, "url").agg(F.sum(F.abs(F.col("w") - F.col("old")))).first()[0]
     sums = weights.agg(F.sum("w").alias("sum"))
     return weights.join(F.broadcast(sums)).select("url", (F.col("w") / F.col("sum")).alias("importance"))
 
