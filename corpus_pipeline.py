@@ -18,7 +18,9 @@ from termlog.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below 0.5, learned from the ``labels`` of ``docs``."""
     field = toxicity.learn_field(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, field).where("score < 0.5").select(docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c in ("score", "spans")}  # names that the scores take
+    scored = toxicity.score_toxicity(docs.withColumnsRenamed(own), field)
+    return scored.where("score < 0.5").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
