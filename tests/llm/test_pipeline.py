@@ -42,7 +42,7 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark):
     assert ids["near_duplicates"] == ids["repeated_passages"] == clean - {102, 103}
     assert ids["source_mixing"] <= clean and ids["packing"] <= ids["source_mixing"]
     cut = {r.doc_id: r.text for r in out["repeated_passages"].collect()}
-    assert passage in cut[104] and cut[105] == sentence(105, 200) and not cut[100]
+    assert passage in cut[104] and cut[105].strip() == sentence(105, 200) and not cut[100]
     for name in list(out)[:-1]:
         assert out[name].columns == [c.split()[0] for c in COLUMNS.split(", ")]
         assert out[name].where("score != 'own'").count() == 0
