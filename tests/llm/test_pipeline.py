@@ -46,7 +46,7 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark):
     for name in list(out)[:-1]:
         assert out[name].columns == [c.split()[0] for c in COLUMNS.split(", ")]
         assert out[name].where("score != 'own'").count() == 0
-    assert out["packing"].groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+    assert out["packing"].groupBy("sequence_id").agg(F.sum(F.length("ids") / 4).alias("n")).where("n > 4096").count() == 0
 
 
 def test_empty_tables(spark):
