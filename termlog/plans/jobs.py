@@ -306,14 +306,14 @@ def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str)
     if completed_attempt(spark, output_dir, "_quarantine") is None:
         write_side_table(log_ops.malformed(raw), _next_attempt(spark, output_dir, "_quarantine"))
     table = completed_attempt(spark, output_dir, "requests")
+    reqs = log_ops.with_day(log_ops.requests(raw)).withColumnRenamed("day", "event_date")
     if table is None:
         table = _next_attempt(spark, output_dir, "requests")
-        reqs = log_ops.with_day(log_ops.requests(raw)).withColumnRenamed("day", "event_date")
         # Range partitioning by date gives each task a contiguous slice, so each writes
         # files for one or two dates instead of one small file per date per task.
         (reqs.repartitionByRange("event_date", "log_file", "line_no")
          .write.mode("errorifexists").partitionBy("event_date").parquet(table))
-    return spark.read.parquet(table).select(*log_ops.REQUEST_COLUMNS)
+    return spark.read.schema(reqs.schema).parquet(table).select(*log_ops.REQUEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- log without personal data

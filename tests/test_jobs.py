@@ -128,3 +128,9 @@ def test_access_log_ingest_completes_after_a_stop(spark, small_root):
         spark, small_root, full).collect()))
     assert os.path.exists(os.path.join(out, "_quarantine", "_SUCCESS"))
     assert os.path.exists(os.path.join(out, "requests.retry-1", "_SUCCESS"))
+
+
+def test_ingest_of_an_empty_log(spark, small_root):
+    root = tempfile.mkdtemp(prefix="termlog-test-")
+    spark.read.parquet(f"{small_root}/access_log.parquet").limit(0).write.parquet(f"{root}/access_log.parquet")
+    assert jobs.access_log_ingest_job(spark, root, _out("ingest")).count() == 0
