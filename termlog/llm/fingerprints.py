@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its pairs of neighbouring words, weighted by how often they occur.
-Each occurrence of a term, numbered within the text, has a hash of its own, which deals it
-into a bin; the lowest hash of each bin stays. A frequent term is thus spread over all bins
-by its weight. Two texts share as many occurrences of a term as the text with fewer has, so
-they keep the same hash in a bin with a probability equal to the generalised Jaccard
-similarity of their weighted terms, sum(min) / sum(max).
+A text's terms are its pairs of neighbouring words, weighted by how often they occur. The
+occurrences of a term, numbered within the text, are dealt into bins by hash, so each bin
+gets a share of the term's weight. In a bin, every term draws a value from two gamma numbers
+and a uniform one, which depend on the term and the bin alone, and from its weight there; the
+least value stays. Two texts keep the same value in a bin with a probability equal to the
+generalised Jaccard similarity of their weighted terms in it, sum(min) / sum(max). One set of
+draws thus serves all bins, where drawing for whole weights would take one for each.
 """
 
 from __future__ import annotations
@@ -15,7 +16,47 @@ from pyspark.sql import Column, DataFrame, functions as F
 from termlog.llm.quality import words
 from termlog.operators.barrier import evaluate_once
 
-BIN_SHIFT = 58  # the six high bits of a hash are its bin
+BIN_SHIFT = 58  # the six high bits of a sample are its bin
+BELOW = (1 << BIN_SHIFT) - 1
+
+
+def _uniforms(seed: Column) -> tuple[Column, Column]:
+    """Two uniform numbers between 0 and 1, from the halves of a hash."""
+    bits = F.xxhash64(seed)
+    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit((1 << 32) - 1))
+    return tuple((half + 0.5) * 2.0**-32 for half in halves)
+
+
+def _gamma(seed: Column) -> Column:
+    """A number of the gamma distribution with shape 2 and scale 1."""
+    a, b = _uniforms(seed)
+    return -F.ln(a * b)
+
+
+def _draw(term: Column, weight: Column) -> Column:
+    """The value that a term draws in its bin, as a sample: the bin, then the value's logarithm.
+
+    The weight counts in steps, whose places are the term's own, so that a term mostly keeps
+    its value when its weight changes little.
+    """
+    draws = F.struct(_gamma(term).alias("r"), F.ln(_gamma(term.bitwiseXOR(F.lit(1)))).alias("log_c"),
+                     _uniforms(term.bitwiseXOR(F.lit(2)))[0].alias("shift"))
+
+    def value(d: Column) -> Column:
+        return d["log_c"] - d["r"] * (F.floor(F.ln(weight) / d["r"] + d["shift"]) + 1 - d["shift"])
+
+    # Logarithms lie between -64 and 4 but for texts far beyond any length that a row can hold.
+    level = F.transform(F.array(draws), lambda d: ((value(d) + 64) * 2.0**50).cast("long"))[0]
+    return term.bitwiseAND(F.lit(~BELOW)).bitwiseOR(level)
+
+
+def _runs(values: str) -> Column:
+    """Where each run of equal values begins in a sorted array."""
+    return F.array_compact(F.transform(values, lambda v, i: F.when((i == 0) | (F.get(values, i - 1) != v), i)))
+
+
+def _run_length(values: str, at: Column, i: Column) -> Column:
+    return F.coalesce(F.get("_runs", i + 1), F.size(values)) - at
 
 
 def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,16 +65,17 @@ def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     Equal texts get equal fingerprints. A null text counts as empty; a text without words
     has an empty fingerprint. All work is done row by row, without a shuffle.
     """
-    n = F.size("_terms")
     kept = [c for c in docs.columns if c != name]
     # The last word is paired with nothing, so a text of one word has a term too.
     hashes = docs.withColumn("_words", F.transform(words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)))
     terms = hashes.withColumn("_terms", F.sort_array(F.zip_with(
         "_words", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))))
-    first = F.transform("_terms", lambda t, i: F.when((i == 0) | (F.get("_terms", i - 1) != t), i))
-    runs = terms.withColumn("_runs", F.array_compact(first))
-    samples = runs.withColumn("_samples", F.sort_array(F.flatten(F.transform("_runs", lambda at, i: F.transform(
-        F.slice("_terms", at + 1, F.coalesce(F.get("_runs", i + 1), n) - at), lambda t, nth: F.xxhash64(t, nth))))))
+    # A share is the term's hash with the bin of the occurrence in its high bits.
+    shares = terms.withColumn("_runs", _runs("_terms")).withColumn("_shares", F.sort_array(F.flatten(F.transform(
+        "_runs", lambda at, i: F.transform(F.slice("_terms", at + 1, _run_length("_terms", at, i)), lambda t, nth: (
+            F.xxhash64(t, nth).bitwiseAND(F.lit(~BELOW)).bitwiseOR(t.bitwiseAND(F.lit(BELOW)))))))))
+    samples = shares.withColumn("_runs", _runs("_shares")).withColumn("_samples", F.sort_array(F.transform(
+        "_runs", lambda at, i: _draw(F.get("_shares", at), _run_length("_shares", at, i)))))
     lowest = F.transform("_samples", lambda s, i: F.when(
         (i == 0) | (F.shiftright(F.get("_samples", i - 1), BIN_SHIFT) != F.shiftright(s, BIN_SHIFT)), s))
     return evaluate_once(samples.select(*kept, F.array_compact(lowest).alias(name)))
