@@ -11,6 +11,7 @@ draws thus serves all bins, where drawing for whole weights would take one for e
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from termlog.llm.quality import words
@@ -20,34 +21,28 @@ BIN_SHIFT = 58  # the six high bits of a sample are its bin
 BELOW = (1 << BIN_SHIFT) - 1
 
 
-def _uniforms(seed: Column) -> tuple[Column, Column]:
-    """Two uniform numbers between 0 and 1, from the halves of a hash."""
-    bits = F.xxhash64(seed)
-    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit((1 << 32) - 1))
-    return tuple((half + 0.5) * 2.0**-32 for half in halves)
+def _gamma_tables() -> tuple[Column, Column]:
+    """1024 equally likely numbers of the gamma distribution with shape 2 and scale 1, and their logarithms."""
+    x = np.linspace(0, 40, 1 << 20)
+    numbers = np.interp((np.arange(1024) + 0.5) / 1024, 1 - (1 + x) * np.exp(-x), x)
+    return F.lit(numbers.tolist()), F.lit(np.log(numbers).tolist())
 
 
-def _gamma(seed: Column) -> Column:
-    """A number of the gamma distribution with shape 2 and scale 1."""
-    a, b = _uniforms(seed)
-    return -F.ln(a * b)
-
-
-def _draw(term: Column, weight: Column) -> Column:
+def _draw(share: Column, weight: Column, gamma: Column, log_gamma: Column) -> Column:
     """The value that a term draws in its bin, as a sample: the bin, then the value's logarithm.
 
     The weight counts in steps, whose places are the term's own, so that a term mostly keeps
     its value when its weight changes little.
     """
-    draws = F.struct(_gamma(term).alias("r"), F.ln(_gamma(term.bitwiseXOR(F.lit(1)))).alias("log_c"),
-                     _uniforms(term.bitwiseXOR(F.lit(2)))[0].alias("shift"))
-
-    def value(d: Column) -> Column:
-        return d["log_c"] - d["r"] * (F.floor(F.ln(weight) / d["r"] + d["shift"]) + 1 - d["shift"])
+    def level(bits: Column) -> Column:
+        r = F.get(gamma, bits.bitwiseAND(F.lit(1023)).cast("int"))
+        log_c = F.get(log_gamma, F.shiftrightunsigned(bits, 54).cast("int"))
+        uniform = F.shiftrightunsigned(F.shiftleft(bits, 10), 20) * 2.0**-44
+        steps = F.when(weight == 1, uniform).otherwise(F.floor(F.ln(weight) / r + 1 - uniform) + uniform)
+        # Logarithms lie between -64 and 4 for any weight that a row can hold.
+        return ((log_c - r * steps + 64) * 2.0**50).cast("long")
 
-    # Logarithms lie between -64 and 4 but for texts far beyond any length that a row can hold.
-    level = F.transform(F.array(draws), lambda d: ((value(d) + 64) * 2.0**50).cast("long"))[0]
-    return term.bitwiseAND(F.lit(~BELOW)).bitwiseOR(level)
+    return share.bitwiseAND(F.lit(~BELOW)).bitwiseOR(F.transform(F.array(F.xxhash64(share)), level)[0])
 
 
 def _runs(values: str) -> Column:
@@ -74,8 +69,9 @@ def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     shares = terms.withColumn("_runs", _runs("_terms")).withColumn("_shares", F.sort_array(F.flatten(F.transform(
         "_runs", lambda at, i: F.transform(F.slice("_terms", at + 1, _run_length("_terms", at, i)), lambda t, nth: (
             F.xxhash64(t, nth).bitwiseAND(F.lit(~BELOW)).bitwiseOR(t.bitwiseAND(F.lit(BELOW)))))))))
+    tables = _gamma_tables()
     samples = shares.withColumn("_runs", _runs("_shares")).withColumn("_samples", F.sort_array(F.transform(
-        "_runs", lambda at, i: _draw(F.get("_shares", at), _run_length("_shares", at, i)))))
+        "_runs", lambda at, i: _draw(F.get("_shares", at), _run_length("_shares", at, i), *tables))))
     lowest = F.transform("_samples", lambda s, i: F.when(
         (i == 0) | (F.shiftright(F.get("_samples", i - 1), BIN_SHIFT) != F.shiftright(s, BIN_SHIFT)), s))
     return evaluate_once(samples.select(*kept, F.array_compact(lowest).alias(name)))
