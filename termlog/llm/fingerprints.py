@@ -60,9 +60,12 @@ def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     Equal texts get equal fingerprints. A null text counts as empty; a text without words
     has an empty fingerprint. All work is done row by row, without a shuffle.
     """
-    kept = [c for c in docs.columns if c != name]
+    # The given columns go by other names meanwhile, so that none clashes with a working column.
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    kept = [F.col(alias).alias(c) for c, alias in given.items() if c != name]
     # The last word is paired with nothing, so a text of one word has a term too.
-    hashes = docs.withColumn("_words", F.transform(words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)))
+    hashes = docs.toDF(*given.values()).withColumn(
+        "_words", F.transform(words(F.coalesce(given[text], F.lit(""))), lambda w: F.xxhash64(w)))
     terms = hashes.withColumn("_terms", F.sort_array(F.zip_with(
         "_words", F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))))
     # A share is the term's hash with the bin of the occurrence in its high bits.

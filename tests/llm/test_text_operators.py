@@ -116,6 +116,15 @@ def test_fingerprints_estimate_similarity(spark, texts, docs):
     assert near[2] == pytest.approx(0.92, abs=0.12)
 
 
+def test_fingerprints_keep_clashing_columns_and_empty_tables(spark):
+    rows = spark.createDataFrame([("a b", 1, 2), (None, 3, 4), ("a b", 5, 6)], "text string, _words int, _runs int")
+    got = [tuple(r) for r in fingerprints.add_fingerprint(rows, "text", "print").collect()]
+    assert sorted(r[1:3] for r in got) == [(1, 2), (3, 4), (5, 6)]
+    prints = {r[1]: r[3] for r in got}
+    assert prints[1] == prints[5] != [] and prints[3] == []
+    assert fingerprints.add_fingerprint(rows.where("_runs > 9"), "text", "print").collect() == []
+
+
 def test_fingerprints_weigh_repeated_lines(spark):
     """Made-up pairs of texts that share a line many times and differ in all other words."""
     def weights(text):
