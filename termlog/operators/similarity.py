@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from termlog.session import ensure_checkpoint_dir
+from termlog.sources.tables import store_once
 
 # Lines of one document are numbered within blocks of this many offset bytes,
 # so no single task has to order every line of a very large document.
 POSITION_BLOCK_BYTES = 1 << 20
 
+# 64-bit words in the sketch of a term set.
+SKETCH_WORDS = 16
+
 
 def line_positions(lines: DataFrame) -> DataFrame:
     """Add ``pos``, the 1-based position of each line in its document by byte_offset.
@@ -87,21 +93,62 @@ def term_set_groups(tf: DataFrame) -> DataFrame:
     return keys.join(groups, key).select("corpus", "doc_id", "rep", "group_size")
 
 
-def _distinct_set_pairs(tf: DataFrame, threshold: float) -> DataFrame:
-    """Prefix-filtered Jaccard join over documents with pairwise different term sets."""
-    sets = term_sets(tf)
+def _term_sketches(tf: DataFrame) -> DataFrame:
+    """(corpus, doc_id, sketch): 1024 bits per term set, each the parity of the terms that fall on it.
+
+    The bits in which two sketches differ are at most as many as the terms in which the sets differ.
+    """
+    h = F.xxhash64(F.lit("sketch"), "term")
+    rows = tf.select("corpus", "doc_id", F.pmod(h, F.lit(SKETCH_WORDS)).alias("_word"),
+                     F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(63)).cast("int").alias("_bit"))
+    words = [F.bit_xor(F.when(F.col("_word") == i, F.expr("shiftleft(1L, _bit)")).otherwise(F.lit(0).cast("long")))
+             for i in range(SKETCH_WORDS)]
+    return rows.groupBy("corpus", "doc_id").agg(F.array(*words).alias("sketch"))
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of :func:`term_sets` that may have Jaccard index >= ``threshold``: (corpus, doc_a, doc_b, n_a, n_b).
+
+    Pairs must share a prefix term, and are compared where they meet, before anything is
+    shuffled for them: by size, by the terms left after the shared one, and by their sketches.
+    None of the three bounds drops a pair at or above the threshold. The join key holds a
+    class of sizes, so a set meets only those of about its own size.
+    """
     rank = Window.partitionBy("corpus", "doc_id").orderBy("df", "term")
     # floor instead of ceil keeps the prefix at least as long as needed under rounding.
     prefix_len = F.col("n_terms") - F.floor(F.lit(threshold) * F.col("n_terms")) + 1
     prefixes = (sets.withColumn("_rank", F.row_number().over(rank))
-                .where(F.col("_rank") <= prefix_len).select("corpus", "term", "doc_id", "n_terms"))
-    a = prefixes.select("corpus", "term", F.col("doc_id").alias("doc_a"), F.col("n_terms").alias("n_a"))
-    b = prefixes.select("corpus", "term", F.col("doc_id").alias("doc_b"), F.col("n_terms").alias("n_b"))
-    candidates = (a.join(b, ["corpus", "term"])
-                  .where((F.col("doc_a") < F.col("doc_b"))
-                         & (F.col("n_b") >= F.lit(threshold) * F.col("n_a") - F.lit(1e-9))
-                         & (F.col("n_a") >= F.lit(threshold) * F.col("n_b") - F.lit(1e-9)))
-                  .select("corpus", "doc_a", "doc_b", "n_a", "n_b").distinct())
+                .where((F.col("_rank") <= prefix_len) & (F.col("df") > 1))
+                .select("corpus", "term", "doc_id", "n_terms", (F.col("n_terms") - F.col("_rank") + 1).alias("left"))
+                .join(_term_sketches(sets), ["corpus", "doc_id"])
+                .withColumn("_size", F.log("n_terms") / F.lit(-math.log(threshold)) if threshold < 1 else F.col("n_terms")))
+
+    def side(rows, name):
+        return rows.select("corpus", "term", "_class", F.col("doc_id").alias(f"doc_{name}"), F.col("n_terms").alias(f"n_{name}"),
+                           F.col("left").alias(f"left_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    # a is the smaller set, and b at most one class above it.
+    reach = F.sequence(F.floor("_size"), F.floor(F.col("_size") + F.lit(1 + 1e-9)))
+    a = side(prefixes.withColumn("_class", F.explode(reach)), "a")
+    b = side(prefixes.withColumn("_class", F.floor("_size")), "b")
+    total = F.col("n_a") + F.col("n_b")
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(1, SKETCH_WORDS)),
+                    F.bit_count(F.col("sketch_a")[0].bitwiseXOR(F.col("sketch_b")[0])))
+    met = a.join(b, ["corpus", "term", "_class"]).where(
+        ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("doc_a") < F.col("doc_b"))))
+        & (F.col("n_a") >= F.lit(threshold) * F.col("n_b") - F.lit(1e-9))
+        & (F.least("left_a", "left_b") >= F.lit(threshold / (1 + threshold)) * total - F.lit(1e-6))
+        & (differing <= F.lit((1 - threshold) / (1 + threshold)) * total + F.lit(1e-6)))
+    first = F.col("doc_a") < F.col("doc_b")
+    return met.select("corpus", F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"),
+                      F.when(first, F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
+                      F.when(first, F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct()
+
+
+def _distinct_set_pairs(tf: DataFrame, threshold: float) -> DataFrame:
+    """Prefix-filtered Jaccard join over documents with pairwise different term sets."""
+    sets = store_once(term_sets(tf), "distinct-term-sets")
+    candidates = candidate_pairs(sets, threshold)
     terms_a = sets.select("corpus", F.col("doc_id").alias("doc_a"), "term")
     terms_b = sets.select("corpus", F.col("doc_id").alias("doc_b"), "term")
     overlap = (candidates.join(terms_a, ["corpus", "doc_a"]).join(terms_b, ["corpus", "doc_b", "term"])
@@ -121,8 +168,7 @@ def representative_pairs(tf: DataFrame, threshold: float) -> tuple[DataFrame, Da
     """
     # Every step below reads the term sets; storing them once keeps the text from
     # being scanned and tokenized again for each.
-    ensure_checkpoint_dir(tf.sparkSession)
-    tf = tf.select("corpus", "doc_id", "term").checkpoint()
+    tf = store_once(tf.select("corpus", "doc_id", "term"), "term-sets")
     groups = term_set_groups(tf)
     reps = groups.where(F.col("doc_id") == F.col("rep")).select("corpus", "doc_id")
     return _distinct_set_pairs(tf.join(reps, ["corpus", "doc_id"], "left_semi"), threshold), groups

@@ -7,6 +7,7 @@ import pytest
 
 from data_folder import data_root
 from oracle import duck
+from termlog.operators import similarity
 from termlog.plans import corpus_reports, similarity_reports
 
 
@@ -158,3 +159,15 @@ def test_components_of_a_long_chain(spark):
     got = {(r.corpus, r.doc_id): r.label for r in connected_components(spark, edges).collect()}
     assert got == {("c", v): "v0000" for v in names} | {("d", "x1"): "x1", ("d", "x2"): "x1",
                                                         ("d", "x3"): "x3", ("d", "x4"): "x3"}
+
+
+def test_documents_that_share_only_a_few_rare_terms_are_no_candidates(spark):
+    """Twelve texts share three rare terms; two of them are near copies. The terms are made up for the test."""
+    sets = {f"d{i:02d}": {f"own{i}x{j}" for j in range(20)} | {"rare1", "rare2", "rare3"} for i in range(12)}
+    for other in range(12, 40):  # these make the texts' own terms commoner than the rare ones
+        sets[f"d{other}"] = {f"own{i}x{j}" for i in range(12) for j in range(20) if (i + j) % 2 == other % 2}
+    sets["d01"] = (sets["d00"] - {"own0x3"}) | {"changed"}
+    tf = spark.createDataFrame([("c", doc, t) for doc, ts in sets.items() for t in ts], "corpus string, doc_id string, term string")
+    small = {(r.doc_a, r.doc_b) for r in similarity.candidate_pairs(similarity.term_sets(tf), 0.8).collect()
+             if r.doc_b < "d12"}
+    assert small == {("d00", "d01")}
