@@ -168,6 +168,8 @@ def test_documents_that_share_only_a_few_rare_terms_are_no_candidates(spark):
         sets[f"d{other}"] = {f"own{i}x{j}" for i in range(12) for j in range(20) if (i + j) % 2 == other % 2}
     sets["d01"] = (sets["d00"] - {"own0x3"}) | {"changed"}
     tf = spark.createDataFrame([("c", doc, t) for doc, ts in sets.items() for t in ts], "corpus string, doc_id string, term string")
+    near = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     small = {(r.doc_a, r.doc_b) for r in similarity.candidate_pairs(similarity.term_sets(tf), 0.8).collect()
              if r.doc_b < "d12"}
     assert small == {("d00", "d01")}
+    assert {(r.doc_a, r.doc_b) for r in similarity.jaccard_pairs(tf, 0.8).collect()} == near
