@@ -66,12 +66,12 @@ def score(posts: DataFrame, sizes: DataFrame, keys: Sequence[str] = ("corpus",),
           check: bool = True) -> DataFrame:
     """Add ``n_docs``, ``idf`` and ``tfidf = tf * idf`` to postings; zero scores kept.
 
-    ``sizes`` holds one row per ``keys`` with ``n_docs``. It has one row per
-    corpus, so adaptive execution broadcasts it from its measured size. With
+    ``sizes`` holds one row per ``keys`` with ``n_docs``. It is broadcast: postings
+    shuffled by corpus would meet in as few tasks as there are corpora. With
     ``check`` a posting whose df lies outside 1..n_docs stops the job, since the
     logarithm would otherwise be undefined.
     """
-    out = posts.join(sizes.select(*keys, "n_docs"), list(keys))
+    out = posts.join(F.broadcast(sizes.select(*keys, "n_docs")), list(keys))
     if check:
         bad = (F.col("df") < 1) | (F.col("df") > F.col("n_docs"))
         out = out.withColumn(

@@ -85,7 +85,7 @@ def score_stored(posts: DataFrame, sizes: DataFrame, stage: str) -> tuple[DataFr
     with the key separator chosen by store path; rejected lines have df outside
     1..n_docs, where the logarithm is undefined.
     """
-    joined = posts.join(sizes, "store", "left").withColumn("n_docs", F.coalesce("n_docs", F.lit(0)).cast("bigint"))
+    joined = posts.join(F.broadcast(sizes), "store", "left").withColumn("n_docs", F.coalesce("n_docs", F.lit(0)).cast("bigint"))
     ok = (F.col("df") >= 1) & (F.col("df") <= F.col("n_docs"))
     sep = stage_store.separator_for(F.col("store"), stage)
     scored = (joined.where(ok)

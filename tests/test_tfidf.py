@@ -80,3 +80,14 @@ def test_document_frequency_counts_every_stored_line(spark):
     tf = spark.createDataFrame([("s", "x", "a", -2), ("s", "x", "b", 0), ("s", "x", "c", 3)],
                                "store string, term string, doc_id string, tf long")
     assert [r.df for r in tfidf.postings(tf, keys=("store",)).collect()] == [3, 3, 3]
+
+
+def test_postings_are_not_shuffled_by_corpus(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to guess a small size
+    try:
+        posts = spark.createDataFrame([("k", "a", "d", 2, 1)], "corpus string, term string, doc_id string, tf long, df long")
+        sizes = spark.createDataFrame([("k", 4)], "corpus string, n_docs long")
+        assert "BroadcastHashJoin" in tfidf.score(posts, sizes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
