@@ -71,27 +71,45 @@ def tfidf_from_stage_folder_job(spark: SparkSession, corpus_dir: str, input_dir:
     lines, and lines whose df lies outside 1..n_docs, go to ``_quarantine`` with their file and
     reason, or stop the job with ``on_error="fail"``.
     """
+    scores = _score_folders(spark, {input_dir: (corpus_dir, input_dir)}, output_dir, stage, on_error)
+    return scores.select("key", "tf", "df", "n_docs", "tfidf")
+
+
+def tfidf_from_stage_folders_job(spark: SparkSession, stores: dict[str, tuple[str, str]], output_dir: str,
+                                 stage: str = "freq", on_error: str = rejects.QUARANTINE) -> DataFrame:
+    """:func:`tfidf_from_stage_folder_job` for many stores in one run, whose time hardly depends on their number.
+
+    ``stores`` gives each store's corpus folder and input folder; its name decides how keys are joined.
+    The text of each store goes to a sub-folder ``store=<name>``. Returns (store, key, tf, df, n_docs, tfidf).
+    """
+    return _score_folders(spark, stores, output_dir, stage, on_error, "store")
+
+
+def _score_folders(spark: SparkSession, stores: dict[str, tuple[str, str]], output_dir: str, stage: str, on_error: str,
+                   partition_col: str | None = None) -> DataFrame:
     fs.refuse_existing(spark, output_dir)
-    lines = stage_store.classified_folder(spark, input_dir, stage)
+    lines = stage_store.classified_folders(spark, {store: folder for store, (_, folder) in stores.items()}, stage)
     good, bad = lines.where("reason is null"), lines.where("reason is not null")
     if stage == "freq":
         good = tfidf.postings(good, keys=("store",))
-    n_docs = len(fs.list_children(spark, corpus_dir))
-    sizes = spark.createDataFrame([(input_dir, n_docs)], "store string, n_docs long")
+    listed = {path: fs.count_children(spark, path) for path in {corpus for corpus, _ in stores.values()}}
+    sizes = spark.createDataFrame([(store, listed[corpus]) for store, (corpus, _) in stores.items()],
+                                  "store string, n_docs long")
     scores, outside = score_stored(good, sizes, stage)
     rejected = bad.select(*stage_store.QUARANTINE_COLUMNS).unionByName(
         outside.withColumn("reason", F.lit("df_outside_1_to_n_docs")).select(*stage_store.QUARANTINE_COLUMNS))
     part = _unfinished(output_dir)
-    store_keyed_scores(spark, rejects.stop_on(scores, rejected) if on_error == rejects.FAIL else scores, part)
+    store_keyed_scores(spark, rejects.stop_on(scores, rejected) if on_error == rejects.FAIL else scores, part, partition_col)
     if on_error != rejects.FAIL:
         rejects.settle(scores, rejected, on_error, f"{part}/_quarantine")
     fs.publish(spark, part, output_dir)
-    return spark.read.parquet(f"{output_dir}/_scores").select("key", "tf", "df", "n_docs", "tfidf")
+    return spark.read.parquet(f"{output_dir}/_scores").select("store", "key", "tf", "df", "n_docs", "tfidf")
 
 
-def store_keyed_scores(spark: SparkSession, scores: DataFrame, path: str) -> None:
+def store_keyed_scores(spark: SparkSession, scores: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Store scores as typed rows in ``_scores``, and from these as text in key order."""
     typed = fresh_work_dir(spark, "scores")
     scores.write.parquet(typed)
-    write_ordered_text(spark.read.parquet(typed), path, F.concat_ws(TAB, "key", F.col("tfidf").cast("string")), [F.col("key")])
+    write_ordered_text(spark.read.parquet(typed), path, F.concat_ws(TAB, "key", F.col("tfidf").cast("string")), [F.col("key")],
+                       partition_col)
     fs.publish(spark, typed, f"{path}/_scores")

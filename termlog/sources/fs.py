@@ -29,6 +29,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def count_children(spark: SparkSession, path: str) -> int:
+    """How many direct children ``path`` has; 0 when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The path part of ``path``'s full address, escaped as in the file paths that Spark reports for rows."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toUri().getRawPath()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file, failing if it already exists."""
     fs, hpath = _fs_and_path(spark, path)

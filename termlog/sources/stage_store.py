@@ -156,20 +156,26 @@ def quarantine_all(stage_lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def classified_folder(spark, path: str, stage: str) -> DataFrame:
-    """The lines of a stored stage folder of text part files, parsed and with ``reason`` (null for a good one).
+def classified_folders(spark, folders: dict[str, str], stage: str) -> DataFrame:
+    """The lines of stored stage folders of text part files, parsed and with ``reason`` (null for a good one).
 
-    The folder is read only when it holds ``_SUCCESS``. ``store`` is the folder's path, and
-    ``line_no`` identifies a line within the read.
+    ``folders`` names the folder of each store; all are read together. A folder is read only when
+    it holds ``_SUCCESS``. ``line_no`` identifies a line within the read.
     """
     from termlog.sources import fs
 
-    if not fs.exists(spark, f"{path.rstrip('/')}/{MARKER}"):
-        raise FileNotFoundError(f"{path} has no {MARKER} marker; the stage did not finish")
-    text = spark.read.text(path)
-    rows = text.select(F.lit(path).alias("store"), F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("corpus"),
-                       F.col("_metadata.file_name").alias("part_file"),
-                       F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    for path in folders.values():
+        if not fs.exists(spark, f"{path.rstrip('/')}/{MARKER}"):
+            raise FileNotFoundError(f"{path} has no {MARKER} marker; the stage did not finish")
+    stores = spark.createDataFrame([(fs.uri_path(spark, path), store) for store, path in folders.items()],
+                                   "folder string, store string")
+    text = spark.read.text(list(folders.values())).select(
+        # Without the scheme and host in front and the file's name behind, a file's address is its folder's path.
+        F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?|/[^/]*$", "").alias("folder"),
+        F.col("_metadata.file_name").alias("part_file"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"))
+    rows = text.join(F.broadcast(stores), "folder").select(
+        "store", F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("corpus"), "part_file", "line_no", "line")
     return classify_scores(rows) if stage == "tfidf" else classify_numbered(rows, stage)
 
 
@@ -179,7 +185,7 @@ def read_stage_folder(spark, path: str, stage: str) -> tuple[DataFrame, DataFram
     Rows are those of :func:`read_term_frequencies`, :func:`read_postings` or :func:`read_scores`
     with ``store`` set to the folder path.
     """
-    c = classified_folder(spark, path, stage)
+    c = classified_folders(spark, {path: path}, stage)
     cols = {"freq": ("store", "term", "doc_id", "tf"), "counts": ("store", "term", "doc_id", "tf", "df"),
             "tfidf": ("store", "term", "doc_id", "tfidf")}[stage]
     return (c.where(F.col("reason").isNull()).select(*cols),

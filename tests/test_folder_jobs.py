@@ -83,6 +83,27 @@ def test_stage_folder_scores(spark, corpus):
     assert not os.path.exists(f"{root}/out3")
 
 
+def test_stage_folders_scored_together_equal_each_alone(spark, corpus):
+    files = {"a b/1-word-freq/part-0": b"x a\t2\nx b\t1\ny a\t3\nz a\tno\n", "a b/1-word-freq/_SUCCESS": b"",
+             "c/freq/part-0": b"x a\t5\n", "c/freq/part-1": b"x d\t4\n", "c/freq/_SUCCESS": b"", "none/freq/_SUCCESS": b""}
+    root = folder(files)
+    stores = {name: (corpus, f"{root}/{name}") for name in ("a b/1-word-freq", "c/freq", "none/freq")}
+    tracker, group = spark.sparkContext.statusTracker(), "stage-folders"
+    spark.sparkContext.setJobGroup(group, group)
+    got = folder_jobs.tfidf_from_stage_folders_job(spark, stores, f"{root}/out").collect()
+    few = len(tracker.getJobIdsForGroup(group))
+    alone = [(name, *row) for i, (name, (_, path)) in enumerate(stores.items())
+             for row in folder_jobs.tfidf_from_stage_folder_job(spark, corpus, path, f"{root}/out{i}").collect()]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, got)) == sorted(alone) and len(got) == 5
+    assert len(tracker.getJobIdsForGroup(group)) - few > 2 * few
+    assert [line.split("\t")[0] for line in stored(f"{root}/out/store=c%2Ffreq")] == ["x/a", "x/d"]
+    rejected = spark.read.parquet(f"{root}/out/_quarantine").collect()
+    assert [(r.store, r.part_file, r.reason) for r in rejected] == [("a b/1-word-freq", "part-0", "bad_integer")]
+    with pytest.raises(FileExistsError):
+        folder_jobs.tfidf_from_stage_folders_job(spark, stores, f"{root}/out")
+
+
 def test_staged_folder_counts_rejected_documents(spark):
     root = folder({"a.txt": b"apple pear", "b c.txt": b"apple", "d.txt": b"plum", "e.txt": b"plum fig"})
     got = {r.key: r.tfidf for r in jobs.tfidf_staged_dir(spark, root, f"{root}-out", "/").collect()}
