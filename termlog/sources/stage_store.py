@@ -159,7 +159,8 @@ def quarantine_all(stage_lines: DataFrame) -> DataFrame:
 def classified_folders(spark, folders: dict[str, str], stage: str) -> DataFrame:
     """The lines of stored stage folders of text part files, parsed and with ``reason`` (null for a good one).
 
-    ``folders`` names the folder of each store; all are read together. A folder is read only when
+    ``folders`` names the folder of each store; all are read together. Several folders hold their
+    part files directly, without sub-folders. A folder is read only when
     it holds ``_SUCCESS``. ``line_no`` identifies a line within the read.
     """
     from termlog.sources import fs
@@ -174,7 +175,9 @@ def classified_folders(spark, folders: dict[str, str], stage: str) -> DataFrame:
         F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?|/[^/]*$", "").alias("folder"),
         F.col("_metadata.file_name").alias("part_file"), F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"))
-    rows = text.join(F.broadcast(stores), "folder").select(
+    # One folder may also hold its part files in partition sub-folders.
+    named = text.withColumn("store", F.lit(next(iter(folders)))) if len(folders) == 1 else text.join(F.broadcast(stores), "folder")
+    rows = named.select(
         "store", F.lit(stage).alias("stage"), F.lit(None).cast("string").alias("corpus"), "part_file", "line_no", "line")
     return classify_scores(rows) if stage == "tfidf" else classify_numbered(rows, stage)
 
