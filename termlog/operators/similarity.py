@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from termlog.session import ensure_checkpoint_dir
@@ -250,117 +253,118 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
             return labels
 
 
-# Posting lists longer than this are "common": they are never joined with
-# themselves. Each is joined through its LEADERS_PER_TERM highest weights only.
-LIGHT_DF = 512
-LEADERS_PER_TERM = 512
-# Margin between the bound and the k-th cosine; it covers rounding to 9 places.
-BOUND_MARGIN = 2e-9
-
-
-def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF,
-                      leaders_per_term: int = LEADERS_PER_TERM) -> DataFrame:
+# Documents and weights in one block of the cosine search, at most about so many.
+BLOCK_DOCS = 2048
+BLOCK_WEIGHTS = 1 << 20
+# Terms in more documents of a block than this are multiplied as dense columns, so many at once.
+LIGHT_DF = 48
+DENSE_TERMS = 1024
+# Products of light terms that are held at once.
+LIGHT_PRODUCTS = 1 << 20
+
+
+def _dot_products(terms: list, weights: list, rows: list, shape: tuple[int, int], light_df: int) -> np.ndarray:
+    """Dot products of each vector of one block with each of another; a side's entries are (row, term, weight)."""
+    dots = np.zeros(shape)
+    shared = np.intersect1d(*terms)
+    columns, counts = [], []
+    for side in (0, 1):
+        found = np.isin(terms[side], shared)
+        column = np.searchsorted(shared, terms[side][found])
+        order = np.argsort(column, kind="stable")
+        columns.append(column[order])
+        rows[side], weights[side] = rows[side][found][order], weights[side][found][order]
+        counts.append(np.bincount(column, minlength=len(shared)))
+    starts = [np.concatenate([[0], np.cumsum(n)]) for n in counts]
+    light = np.maximum(*counts) <= light_df
+
+    heavy = np.flatnonzero(~light)
+    for begin in range(0, len(heavy), DENSE_TERMS):
+        part = heavy[begin:begin + DENSE_TERMS]
+        place = np.full(len(shared), -1)
+        place[part] = np.arange(len(part))
+        dense = []
+        for side in (0, 1):
+            span = slice(starts[side][part[0]], starts[side][part[-1] + 1])
+            at = place[columns[side][span]]
+            matrix = np.zeros((shape[side], len(part)))
+            matrix[rows[side][span][at >= 0], at[at >= 0]] = weights[side][span][at >= 0]
+            dense.append(matrix)
+        dots += dense[0] @ dense[1].T
+
+    # Each entry of a light term on one side meets the term's entries on the other.
+    first = np.flatnonzero(light[columns[0]])
+    width = counts[1][columns[0][first]]
+    ends = np.cumsum(width)
+    begin = 0
+    while begin < len(first):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + LIGHT_PRODUCTS, "right")))
+        n = width[begin:end]
+        left = np.repeat(first[begin:end], n)
+        right = np.repeat(starts[1][columns[0][first[begin:end]]] - (ends[begin:end] - n - done), n) + np.arange(n.sum())
+        np.add.at(dots, (rows[0][left], rows[1][right]), weights[0][left] * weights[1][right])
+        begin = end
+    return dots
+
+
+def _closest_in_blocks(pairs: Iterator[pd.DataFrame], k: int, light_df: int) -> Iterator[pd.DataFrame]:
+    """For each document of two blocks, its ``k`` nearest ones of the other block, or of its own if both are the same."""
+    for batch in pairs:
+        for r in batch.itertuples(index=False):
+            docs, sizes = (r.docs_a, r.docs_b), (r.sizes_a, r.sizes_b)
+            dots = _dot_products([r.terms_a, r.terms_b], [r.weights_a, r.weights_b],
+                                 [np.repeat(np.arange(len(n)), n) for n in sizes], (len(docs[0]), len(docs[1])), light_df)
+            same = r.block_a == r.block_b
+            if same:
+                np.fill_diagonal(dots, 0)
+            for own, other, cosines in [(docs[0], docs[1], dots)] + ([] if same else [(docs[1], docs[0], dots.T)]):
+                # Documents of a block are in order, so a stable sort leaves ties to the one that sorts first.
+                nearest = np.argsort(-np.round(cosines, 9), axis=1, kind="stable")[:, :k]
+                found = np.take_along_axis(cosines, nearest, axis=1)
+                row, rank = np.nonzero(found > 0)
+                yield pd.DataFrame({"corpus": r.corpus, "doc_id": own[row], "neighbor": other[nearest[row, rank]],
+                                    "cosine": found[row, rank]})
+
+
+def cosine_neighbours(scores: DataFrame, k: int, light_df: int = LIGHT_DF, leaders_per_term: int | None = None,
+                      block_docs: int = BLOCK_DOCS) -> DataFrame:
     """For each document, its ``k`` most similar documents of the same corpus by cosine.
 
-    ``scores`` holds (corpus, term, doc_id, tfidf); weights are never negative.
-    Zero weights contribute nothing and are dropped. The search is exact without
-    joining a long posting list with itself:
-
-    * terms in at most ``light_df`` documents are self-joined, at most
-      ``light_df`` squared pairs each;
-    * every longer posting list is joined only through its ``leaders_per_term``
-      highest normalised weights, which is linear in its length;
-    * a pair reached by either join is a candidate and its whole dot product is
-      summed, including terms where neither document leads;
-    * a pair reached by neither shares only long lists where neither document
-      leads, so its cosine is at most ``sum(u_at * c_t)`` over such terms of
-      ``a``, ``c_t`` being the largest non-leading weight of ``t``. A document
-      whose bound is below its k-th candidate cosine is settled.
-    * only the remaining documents are scored against the non-leading postings
-      of their long lists.
-
-    The non-zero postings are checkpointed once, as every branch reads them.
-    When no posting list is long, the self-join alone is the whole plan.
+    ``scores`` holds (corpus, term, doc_id, tfidf). Zero weights contribute nothing and are
+    dropped. The search is exact: all pairs of a corpus are compared, in blocks of about
+    ``block_docs`` documents. The blocks are stored once, and each task reads the ones it
+    compares, so neither vectors nor products of weights are shuffled for the pairs; a
+    document leaves a pair of blocks with ``k`` neighbours at most. Terms in at most
+    ``light_df`` documents of both blocks are multiplied entry by entry, others as dense
+    columns. ``leaders_per_term`` has no effect any more; it is accepted for existing callers.
+
     Ties on cosine (to 9 places) go to the neighbour that sorts first.
     Returns (corpus, doc_id, rank, neighbor, cosine).
     """
     from termlog.operators.topk import top_k
 
-    # The postings feed every branch below; storing them once keeps the text
-    # from being scanned and tokenized again for each branch.
-    ensure_checkpoint_dir(scores.sparkSession)
-    w = scores.where(F.col("tfidf") != 0).select("corpus", "term", "doc_id", "tfidf").checkpoint()
-    norms = w.groupBy("corpus", "doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"))
-    dfs = w.groupBy("corpus", "term").agg(F.count("*").alias("_df"))
-    wd = w.join(dfs, ["corpus", "term"])
-    light = wd.where(F.col("_df") <= light_df).select("corpus", "term", "doc_id", "tfidf")
-    heavy = (wd.where(F.col("_df") > light_df).join(norms, ["corpus", "doc_id"])
-             .select("corpus", "term", "doc_id", "tfidf", (F.col("tfidf") / F.col("norm")).alias("u")))
-
-    ranked = top_k(heavy, ["corpus", "term"], [F.col("u").desc(), F.col("doc_id").asc()], leaders_per_term + 1,
-                   rank_col="_lead")
-    leaders = ranked.where(F.col("_lead") <= leaders_per_term).select("corpus", "term", "doc_id", "tfidf")
-    ceilings = ranked.where(F.col("_lead") == leaders_per_term + 1).select("corpus", "term", F.col("u").alias("_c"))
-    heavy = heavy.join(leaders.select("corpus", "term", "doc_id", F.lit(True).alias("_leads")),
-                       ["corpus", "term", "doc_id"], "left")
-    trailing = heavy.where(F.col("_leads").isNull()).select("corpus", "term", "doc_id", "tfidf", "u")
-
-    def pair(df, a, b, prod):
-        return df.select("corpus", F.col(a).alias("doc_a"), F.col(b).alias("doc_b"), prod.alias("_p"))
-
-    la = light.select("corpus", "term", F.col("doc_id").alias("_x"), F.col("tfidf").alias("_wx"))
-    lb = light.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"))
-    light_rows = pair(la.join(lb, ["corpus", "term"]).where(F.col("_x") != F.col("_y")), "_x", "_y",
-                      F.col("_wx") * F.col("_wy"))
-
-    na = norms.select("corpus", F.col("doc_id").alias("doc_a"), F.col("norm").alias("n_a"))
-    nb = norms.select("corpus", F.col("doc_id").alias("doc_b"), F.col("norm").alias("n_b"))
-
-    def cosines(d):
-        return (d.join(na, ["corpus", "doc_a"]).join(nb, ["corpus", "doc_b"])
-                .select("corpus", "doc_a", "doc_b", (F.col("dot") / (F.col("n_a") * F.col("n_b"))).alias("cosine"))
-                .where(F.col("cosine") > 0))
-
-    order = [F.round("cosine", 9).desc(), F.col("doc_b").asc()]
-
-    def finish(ranked_pairs):
-        return ranked_pairs.select("corpus", F.col("doc_a").alias("doc_id"), "rank", F.col("doc_b").alias("neighbor"),
-                                   "cosine")
-
-    # Without long posting lists the self-join already reaches every pair; one
-    # small query over the stored frequencies decides, as the plans differ.
-    if dfs.where(F.col("_df") > light_df).limit(1).count() == 0:
-        dots = light_rows.groupBy("corpus", "doc_a", "doc_b").agg(F.sum("_p").alias("dot"))
-        return finish(top_k(cosines(dots), ["corpus", "doc_a"], order, k))
-
-    led = (leaders.select("corpus", "term", F.col("doc_id").alias("_x"), F.col("tfidf").alias("_wx"))
-           .join(heavy.select("corpus", "term", F.col("doc_id").alias("_y"), F.col("tfidf").alias("_wy"), "_leads"),
-                 ["corpus", "term"])
-           .where(F.col("_x") != F.col("_y")))
-    prod = F.col("_wx") * F.col("_wy")
-    # A leader-leader product is emitted once from each side; a leader-trailer
-    # product stands for both directions.
-    leader_rows = pair(led, "_x", "_y", prod).unionByName(pair(led.where(F.col("_leads").isNull()), "_y", "_x", prod))
-    reached = (light_rows.unionByName(leader_rows).groupBy("corpus", "doc_a", "doc_b")
-               .agg(F.sum("_p").alias("_dot1")))
-
-    ta = trailing.select("corpus", "term", F.col("doc_id").alias("doc_a"), F.col("tfidf").alias("_wa"))
-    tb = trailing.select("corpus", "term", F.col("doc_id").alias("doc_b"), F.col("tfidf").alias("_wb"))
-    rest = (reached.select("corpus", "doc_a", "doc_b").join(ta, ["corpus", "doc_a"]).join(tb, ["corpus", "doc_b", "term"])
-            .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("_dot2")))
-    dots = (reached.join(rest, ["corpus", "doc_a", "doc_b"], "left")
-            .select("corpus", "doc_a", "doc_b", (F.col("_dot1") + F.coalesce(F.col("_dot2"), F.lit(0.0))).alias("dot")))
-
-    best = top_k(cosines(dots), ["corpus", "doc_a"], order, k)
-    kth = best.groupBy("corpus", "doc_a").agg(F.count("*").alias("_n"), F.min("cosine").alias("_kth"))
-    bounds = (trailing.join(ceilings, ["corpus", "term"])
-              .groupBy("corpus", F.col("doc_id").alias("doc_a")).agg(F.sum(F.col("u") * F.col("_c")).alias("_ub")))
-    open_docs = (bounds.join(kth, ["corpus", "doc_a"], "left")
-                 .where(~F.coalesce((F.col("_n") == k) & (F.col("_ub") + F.lit(BOUND_MARGIN) < F.col("_kth")),
-                                    F.lit(False)))
-                 .select("corpus", "doc_a"))
-    extra = (ta.join(open_docs, ["corpus", "doc_a"], "left_semi").join(tb, ["corpus", "term"])
-             .where(F.col("doc_a") != F.col("doc_b"))
-             .groupBy("corpus", "doc_a", "doc_b").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("dot"))
-             .join(reached, ["corpus", "doc_a", "doc_b"], "left_anti"))
-    return finish(top_k(best.drop("rank").unionByName(cosines(extra)), ["corpus", "doc_a"], order, k))
+    entry = F.struct(F.xxhash64("term").alias("term"), F.col("tfidf").alias("weight"))
+    vectors = scores.where(F.col("tfidf") != 0).groupBy("corpus", "doc_id").agg(
+        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"), F.collect_list(entry).alias("e"))
+    vectors = store_once(vectors.select("corpus", "doc_id", F.col("e.term").alias("terms"),
+                                        F.transform("e.weight", lambda w: w / F.col("norm")).alias("weights")), "vectors")
+    n_blocks = vectors.groupBy("corpus").agg(F.ceil(F.greatest(
+        F.count("*") / block_docs, F.sum(F.size("terms")) / BLOCK_WEIGHTS)).alias("n_blocks"))
+    members = (vectors.join(F.broadcast(n_blocks), "corpus")
+               .groupBy("corpus", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
+               .agg(F.array_sort(F.collect_list(F.struct("doc_id", "terms", "weights"))).alias("m")))
+    blocks = store_once(members.select(
+        "corpus", "block", F.col("m.doc_id").alias("docs"), F.transform("m.terms", lambda t: F.size(t)).alias("sizes"),
+        F.flatten("m.terms").alias("terms"), F.flatten("m.weights").alias("weights")), "vector-blocks")
+
+    def side(name):
+        return blocks.select(*[F.col(c).alias(f"{c}_{name}") for c in blocks.columns])
+
+    # Two bounds instead of an equal corpus: an equality would shuffle all blocks of a corpus to one task.
+    pairs = side("a").join(side("b"), (F.col("corpus_a") <= F.col("corpus_b")) & (F.col("corpus_a") >= F.col("corpus_b"))
+                           & (F.col("block_a") <= F.col("block_b"))).withColumnRenamed("corpus_a", "corpus").drop("corpus_b")
+    near = pairs.mapInPandas(lambda batches: _closest_in_blocks(batches, k, light_df),
+                             "corpus string, doc_id string, neighbor string, cosine double")
+    ranked = top_k(near, ["corpus", "doc_id"], [F.round("cosine", 9).desc(), F.col("neighbor").asc()], k)
+    return ranked.select("corpus", "doc_id", "rank", "neighbor", "cosine")

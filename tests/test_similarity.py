@@ -115,6 +115,15 @@ def test_cosine_neighbours_equal_brute_force(spark, folder, light_df, leaders):
     assert got == expected
 
 
+@pytest.mark.parametrize("block_docs,light_df", [(3, 0), (3, 1), (10, 1000)])
+def test_cosine_neighbours_across_blocks_equal_brute_force(spark, block_docs, light_df):
+    """Documents meet in small blocks, their terms as dense columns, entry by entry, or some of each."""
+    scores = corpus_reports.reference_scores(spark, os.path.join(data_root(), "sf0.001"))
+    found = similarity.cosine_neighbours(scores, 5, light_df=light_df, block_docs=block_docs)
+    got = {(r.corpus, r.doc_id, r.rank): (r.neighbor, round(r.cosine, 9)) for r in found.collect()}
+    assert got == _brute_force_neighbours(scores.toPandas(), 5)
+
+
 def _built_term_sets():
     base = [f"t{i}" for i in range(10)]
     return {
