@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, functions as F
 from termlog.functions.text import is_hidden_name
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """One row per (corpus, file_name): its highest version, whatever the ingestion order.
+def rewritten_files(lines: DataFrame) -> DataFrame:
+    """(corpus, file_name, latest) of the files that have several versions; latest is the highest.
 
     A partial aggregate runs before the shuffle, so each task sends at most one
-    row per file it saw; the result has one row per file.
+    row per file it saw.
     """
-    return lines.groupBy("corpus", "file_name").agg(F.max("version").alias("version"))
+    return (lines.groupBy("corpus", "file_name").agg(F.max("version").alias("latest"), F.min("version").alias("_first"))
+            .where(F.col("_first") < F.col("latest")).drop("_first"))
 
 
 def current_lines(lines: DataFrame, include_hidden: bool = False) -> DataFrame:
     """Rows of ``corpus_lines`` that belong to the highest version of their file.
 
     Hidden names (starting with '_' or '.') are dropped first, so the filter is
-    pushed into the scan. The highest version is attached with a semi join against
-    the per-file maxima rather than a window over the file: a window would send
-    every line of one file to one task, and a single file may hold a large share of
-    all lines. The per-file table is small and adaptive execution broadcasts it
-    when its measured size allows; otherwise the join is a sort-merge join whose
-    skewed partitions adaptive execution splits.
+    pushed into the scan. Only files that were rewritten have lines to leave out.
+    Their list, one row per such file, is broadcast, so the text is neither
+    shuffled nor sorted to select versions, and one large file stays spread over
+    the tasks that scan it.
     """
     if not include_hidden:
         lines = lines.where(~is_hidden_name(F.col("file_name")))
-    return lines.join(latest_versions(lines), ["corpus", "file_name", "version"], "left_semi")
+    known = F.col("corpus").isNotNull() & F.col("file_name").isNotNull() & F.col("version").isNotNull()
+    return (lines.where(known).join(F.broadcast(rewritten_files(lines)), ["corpus", "file_name"], "left")
+            .where(F.col("latest").isNull() | (F.col("version") == F.col("latest"))).select(*lines.columns))
 
 
 def documents(current: DataFrame) -> DataFrame:

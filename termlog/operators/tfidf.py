@@ -48,9 +48,10 @@ def postings(tf: DataFrame, keys: Sequence[str] = ("corpus",)) -> DataFrame:
 
     An aggregate joined back, not a window over the term: a window would send all
     postings of a frequent term to one task, while the aggregate combines map-side
-    and adaptive execution can broadcast or split the join.
+    and adaptive execution can broadcast or split the join. The frequencies, one row
+    per term, are the hashed side of the join, so the postings are not sorted for it.
     """
-    return tf.join(document_frequency(tf, keys), [*keys, "term"])
+    return tf.join(document_frequency(tf, keys).hint("shuffle_hash"), [*keys, "term"])
 
 
 def idf_expr(n_docs: Column, df: Column, idf: str = "integer") -> Column:

@@ -18,3 +18,12 @@ def test_no_python_evaluation_in_report_plans(spark, small_root):
                corpus_reports.top_terms_per_document(spark, small_root)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_text_is_not_shuffled_to_select_versions_or_sorted_for_frequencies(spark, small_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        assert "SortMergeJoin" not in _plan(corpus_reports.postings(spark, small_root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
