@@ -62,3 +62,10 @@ def test_collocation_by_hand(spark):
     only = docs.where("text = 'new york'")
     assert collocations.collocations(only, 0).count() == 0  # empty cells, and no pair beyond chance
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_passages_are_shuffled_once(spark):
+    """Whether a passage is reused is told where its places meet. The text is made up for the test."""
+    docs = {"d1": ["a b c d e f g h i"], "d2": ["x a b c d e f g h"]}
+    plan = passages.passage_reuse(lines(spark, docs))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan
