@@ -151,9 +151,12 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 def _distinct_set_pairs(tf: DataFrame, threshold: float) -> DataFrame:
     """Prefix-filtered Jaccard join over documents with pairwise different term sets."""
     sets = store_once(term_sets(tf), "distinct-term-sets")
-    candidates = candidate_pairs(sets, threshold)
-    terms_a = sets.select("corpus", F.col("doc_id").alias("doc_a"), "term")
-    terms_b = sets.select("corpus", F.col("doc_id").alias("doc_b"), "term")
+    # Stored, the candidates have a known size: when they are few, only their sets are shuffled to be compared.
+    candidates = store_once(candidate_pairs(sets, threshold), "candidate-pairs")
+    met = candidates.select("corpus", F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    involved = sets.select("corpus", "doc_id", "term").join(met, ["corpus", "doc_id"], "left_semi")
+    terms_a = involved.select("corpus", F.col("doc_id").alias("doc_a"), "term")
+    terms_b = involved.select("corpus", F.col("doc_id").alias("doc_b"), "term")
     overlap = (candidates.join(terms_a, ["corpus", "doc_a"]).join(terms_b, ["corpus", "doc_b", "term"])
                .groupBy("corpus", "doc_a", "doc_b", "n_a", "n_b").agg(F.count("*").alias("_common")))
     jac = F.col("_common") / (F.col("n_a") + F.col("n_b") - F.col("_common"))
@@ -170,8 +173,9 @@ def representative_pairs(tf: DataFrame, threshold: float) -> tuple[DataFrame, Da
     :func:`term_set_groups`.
     """
     # Every step below reads the term sets; storing them once keeps the text from
-    # being scanned and tokenized again for each.
-    tf = store_once(tf.select("corpus", "doc_id", "term"), "term-sets")
+    # being scanned and tokenized again for each. Terms are told apart by 64-bit hashes,
+    # which take less room than words wherever the sets are shuffled.
+    tf = store_once(tf.select("corpus", "doc_id", F.xxhash64("term").alias("term")), "term-sets")
     groups = term_set_groups(tf)
     reps = groups.where(F.col("doc_id") == F.col("rep")).select("corpus", "doc_id")
     return _distinct_set_pairs(tf.join(reps, ["corpus", "doc_id"], "left_semi"), threshold), groups

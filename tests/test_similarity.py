@@ -182,3 +182,13 @@ def test_documents_that_share_only_a_few_rare_terms_are_no_candidates(spark):
              if r.doc_b < "d12"}
     assert small == {("d00", "d01")}
     assert {(r.doc_a, r.doc_b) for r in similarity.jaccard_pairs(tf, 0.8).collect()} == near
+
+
+def test_only_sets_of_candidates_are_compared_in_full(spark, monkeypatch):
+    """The candidates are stored, so that their number is known before sets are shuffled. The terms are made up."""
+    stored, store_once = [], similarity.store_once
+    monkeypatch.setattr(similarity, "store_once", lambda df, purpose: stored.append(store_once(df, purpose)) or stored[-1])
+    sets = {"a": "pqrstuvwxy", "b": "pqrstuvwxy" + "z", "c": "123", "d": "456"}
+    tf = spark.createDataFrame([("c", doc, t) for doc, ts in sets.items() for t in ts], "corpus string, doc_id string, term string")
+    assert [tuple(r) for r in similarity.jaccard_pairs(tf, 0.8).collect()] == [("c", "a", "b", 10 / 11)]
+    assert [(r.doc_a, r.doc_b) for r in stored[-1].collect()] == [("a", "b")]
