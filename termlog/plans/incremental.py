@@ -127,16 +127,19 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
         docs = store.read("docs")
         if docs is None:
             changed = newest.withColumn("_replaces", F.lit(True))
-            kept_docs = None
         else:
             changed = (newest.join(docs.withColumnRenamed("doc_id", "file_name")
                                    .withColumnRenamed("version", "_stored"), ["corpus", "file_name"], "left")
                        .where(F.col("_stored").isNull() | (F.col("version") >= F.col("_stored")))
                        .select("corpus", "file_name", "version",
                                (F.col("_stored").isNull() | (F.col("version") > F.col("_stored"))).alias("_replaces")))
-            kept_docs = docs.join(changed.withColumnRenamed("file_name", "doc_id"), ["corpus", "doc_id"], "left_anti")
+        # Once stored, the changed files have a known size: while they are few, joins with them shuffle neither text nor counts.
+        folder = store.new_folder(batch)
+        changed.write.parquet(f"{folder}/changed")
+        changed = spark.read.parquet(f"{folder}/changed")
         changed_docs = changed.select("corpus", F.col("file_name").alias("doc_id"), "version")
-        new_docs = changed_docs if kept_docs is None else kept_docs.unionByName(changed_docs)
+        new_docs = changed_docs if docs is None else (
+            docs.join(changed_docs, ["corpus", "doc_id"], "left_anti").unionByName(changed_docs))
         sizes = sizes_with(new_docs)
         # The corpora with new lines or a new size; one row per corpus reaches the driver.
         old_sizes = store.read("sizes")
@@ -150,14 +153,14 @@ def apply_tfidf_batches(spark: SparkSession, lines: DataFrame, entries: DataFram
         if old_tf is None:
             new_tf = fresh_tf
         else:
-            replaced = changed.where("_replaces").select("corpus", F.col("file_name").alias("doc_id"))
-            new_tf = (old_tf.where(F.col("corpus").isin(touched))
-                      .join(replaced, ["corpus", "doc_id"], "left_anti")
-                      .unionByName(fresh_tf.select(*old_tf.columns))
-                      .groupBy("corpus", "term", "doc_id").agg(F.sum("tf").alias("tf")))
+            # Only documents that got more lines of their version are counted together; the rest are copied.
+            stored = old_tf.where(F.col("corpus").isin(touched))
+            grown = changed.where("not _replaces").select("corpus", F.col("file_name").alias("doc_id"))
+            sums = (stored.join(grown, ["corpus", "doc_id"], "left_semi").unionByName(fresh_tf)
+                    .groupBy("corpus", "term", "doc_id").agg(F.sum("tf").alias("tf")))
+            new_tf = stored.join(changed_docs, ["corpus", "doc_id"], "left_anti").unionByName(sums)
         old_manifest = store.read("manifest")
         # The new state is written before it is scored, so scoring reads stored counts.
-        folder = store.new_folder(batch)
         new_docs.write.parquet(f"{folder}/docs")
         new_tf.write.parquet(f"{folder}/tf")
         sizes.write.parquet(f"{folder}/sizes")

@@ -70,3 +70,21 @@ def test_newly_listed_files_change_the_scores(spark):
         got = incremental.apply_tfidf_batches(spark, lines, entries, state)
         assert {(r.term, r.n_docs) for r in got.collect()} == {("apple", n_docs), ("plum", n_docs)}
     assert len(SnapshotStore(spark, state).committed()) == 2
+
+
+def test_a_batch_replaces_adds_to_and_keeps_documents(spark, tmp_path):
+    """Three files of one corpus; the second batch rewrites one, adds a line to another and leaves the third."""
+    from pyspark.sql import functions as F
+    from termlog.plans.incremental import apply_tfidf_batches
+    from termlog.sources.snapshots import SnapshotStore
+
+    rows = [("c", "new", 1, "a a", 0), ("c", "more", 1, "a b", 0), ("c", "kept", 1, "a", 0),
+            ("c", "new", 2, "b", 100), ("c", "more", 1, "b", 100)]
+    lines = spark.createDataFrame(rows, "corpus string, file_name string, version int, line string, day int").withColumn(
+        "ingested_at", F.timestamp_seconds(F.col("day") * 86400))
+    entries = spark.createDataFrame([], "corpus string, name string, kind string")
+    scores = apply_tfidf_batches(spark, lines, entries, str(tmp_path))
+    assert {(r.doc_id, r.term, r.tf, r.df) for r in scores.collect()} == {
+        ("new", "b", 1, 2), ("more", "a", 1, 2), ("more", "b", 2, 2), ("kept", "a", 1, 2)}
+    changed = SnapshotStore(spark, str(tmp_path)).read("changed")
+    assert {(r.file_name, r["_replaces"]) for r in changed.select("file_name", "_replaces").collect()} == {("new", True), ("more", False)}
